@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import json
+import math
 import os
 
 import duckdb
@@ -29,7 +30,7 @@ def _norm(v, json_columns: bool = False):
     if isinstance(v, decimal.Decimal):
         return ("dec", str(v.normalize()) if v != 0 else "0")
     if isinstance(v, float):
-        return ("f", round(v, 6))
+        return ("f", v)
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
@@ -56,8 +57,22 @@ def rows_of_duck(con, sql, columns):
     return [tuple(_norm(dict(zip(names, r))[c], True) for c in columns) for r in rel.fetchall()]
 
 
+def _coarse(x):
+    if isinstance(x, tuple) and len(x) == 2 and x[0] == "f":
+        return ("f", round(x[1], 3))
+    return x
+
+
 def key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_coarse(x))) for x in row)
+
+
+def _close(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if len(a) == 2 and a[0] == b[0] == "f":
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, con, sql, columns=None):
@@ -66,4 +81,4 @@ def assert_same(df, con, sql, columns=None):
     want = sorted(rows_of_duck(con, sql, columns), key=key)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} reference {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference:\n spark     {a}\n reference {b}"
+        assert _close(a, b), f"first difference:\n spark     {a}\n reference {b}"
