@@ -83,7 +83,7 @@ def facility_daily_measure_stats(spark: SparkSession, source_dir: str) -> DataFr
         .agg(
             F.count(F.lit(1)).alias("measurements"),
             F.count("score").alias("scored"),
-            F.avg("score").cast("double").alias("avg_score"),
+            F.avg(F.col("score").cast("double")).alias("avg_score"),
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
         )
