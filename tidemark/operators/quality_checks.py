@@ -1,0 +1,19 @@
+"""Joins against dimensions whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast to every task only below this many rows.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def checked_join_dimension(fact: DataFrame, dim: DataFrame, on: Column | list[str], how: str = "inner") -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it is proven small.
+
+    Above the limit the join is left to the planner (a shuffled sort-merge join,
+    with adaptive execution splitting skewed partitions).
+    """
+    small = dim.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    return fact.join(F.broadcast(dim) if small else dim, on, how)

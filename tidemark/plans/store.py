@@ -92,7 +92,8 @@ class PartitionedTable:
         self.partition_by = partition_by
 
     def exists(self) -> bool:
-        return _exists(self.spark, f"{self.path}/{SUCCESS}")
+        # Dynamic partition overwrite commits partition folders without a root marker.
+        return _exists(self.spark, self.path)
 
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others stay."""
