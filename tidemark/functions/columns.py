@@ -67,3 +67,8 @@ def ntz_literal(value: dt.datetime | str | None) -> Column:
         return F.lit(None).cast("timestamp_ntz")
     text = value.isoformat(sep=" ", timespec="microseconds") if isinstance(value, dt.datetime) else value
     return F.lit(text).cast("timestamp_ntz")
+
+
+def ntz_as_utc_instant(c: Column | str, session_time_zone: str) -> Column:
+    """A timestamp without zone read as UTC wall-clock time, as an instant (``timestamp``)."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(session_time_zone), _col(c)).cast("timestamp")
