@@ -98,6 +98,15 @@ def landing_column_types(catalog: DataFrame) -> DataFrame:
     )
 
 
+def load_method_of(column_names: list[str]) -> tuple[str, str | None]:
+    """The rule of ``infer_load_method`` for one table's column names."""
+    if "updated_at" in column_names:
+        return MERGE, "updated_at"
+    if "created_at" in column_names:
+        return INCREMENTAL, "created_at"
+    return FULL, None
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
     """One source column and how it lands."""
@@ -156,20 +165,19 @@ def table_specs(mapping: DataFrame, catalog: DataFrame, source_database: str) ->
     must not turn into a load with no columns.
     """
     columns = column_specs(catalog)
-    methods = {(r.table_schema, r.table_name): r for r in infer_load_method(catalog).collect()}
     specs = []
     for r in resolve_table_mapping(mapping, catalog, source_database).orderBy("source_schema", "source_table").collect():
         key = (r.source_schema, r.source_table)
         if key not in columns:
             raise ValueError(f"table {r.source_schema}.{r.source_table} is not in the column catalog")
-        m = methods[key]
+        method, cursor = load_method_of([c.name for c in columns[key]])
         specs.append(
             TableSpec(
                 schema=r.source_schema,
                 table=r.source_table,
                 columns=columns[key],
-                load_method=m.load_method,
-                cursor=m.cursor_column,
+                load_method=method,
+                cursor=cursor,
                 load_tenants=tuple(r.load_tenants),
                 consolidate_tenants=tuple(r.consolidate_tenants),
                 target_database=r.target_database,

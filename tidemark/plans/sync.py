@@ -130,53 +130,101 @@ def _extract(source: DataFrame, spec: TableSpec, ckpts: Mapping[str, dt.datetime
     return conform_types(ex.extract_projection(rows, json_cols, clamp_cols), spec.columns)
 
 
-def _tenant_stats(df: DataFrame, cursor: str | None) -> dict[str, tuple[int, dt.datetime | None]]:
-    agg = [F.count(F.lit(1)).alias("n")]
-    agg.append(F.max(cursor).alias("hw") if cursor else F.lit(None).cast("timestamp_ntz").alias("hw"))
-    return {r.tenant: (r.n, r.hw) for r in df.groupBy("tenant").agg(*agg).collect()}
+def _tenant_stats(df: DataFrame, cursor: str | None, batch_pred=None) -> dict[str, tuple[int, int, dt.datetime | None]]:
+    """Per tenant in one job: all rows, rows of the just-written batch, and that batch's greatest cursor."""
+    in_batch = F.lit(True) if batch_pred is None else batch_pred
+    agg = [F.count(F.lit(1)).alias("n"), F.count(F.when(in_batch, 1)).alias("nb")]
+    agg.append(F.max(F.when(in_batch, F.col(cursor))).alias("hw") if cursor else F.lit(None).cast("timestamp_ntz").alias("hw"))
+    return {r.tenant: (r.n, r.nb, r.hw) for r in df.groupBy("tenant").agg(*agg).collect()}
+
+
+class StatusRows:
+    """The status table held as rows: it has one row per (schema, table, tenant).
+
+    Every change is written as a new committed version of the warehouse's status
+    table; nothing else in the run reads the table back.
+    """
+
+    def __init__(self, rows: list[tuple]):
+        self.rows = rows
+
+    @classmethod
+    def load(cls, df: DataFrame) -> "StatusRows":
+        rows = [tuple(r) for r in df.select(*STATUS_SCHEMA.fieldNames()).limit(ex.MAX_STATUS_ROWS + 1).collect()]
+        if len(rows) > ex.MAX_STATUS_ROWS:
+            raise ValueError("status table is larger than a status table can be")
+        seen = set()
+        for r in rows:
+            if r[:3] in seen:
+                raise ex.RepeatedStatusKey(f"status key {r[:3]} occurs more than once")
+            seen.add(r[:3])
+        return cls(rows)
+
+    def checkpoints(self, schema: str, table: str, tenants: Sequence[str]) -> dict[str, dt.datetime | None]:
+        found = {r[2]: r[3] for r in self.rows if r[0] == schema and r[1] == table}
+        return {t: found.get(t) for t in tenants}
+
+    def advanced(self, schema: str, table: str, high_water: Mapping[str, dt.datetime]) -> "StatusRows":
+        """Each key moved to the greater of its old value and its batch's greatest cursor."""
+        rows, done = [], set()
+        for s, t, tenant, ts in self.rows:
+            if s == schema and t == table and tenant in high_water:
+                new = high_water[tenant]
+                ts = new if ts is None else max(ts, new)
+                done.add(tenant)
+            rows.append((s, t, tenant, ts))
+        rows += [(schema, table, tenant, ts) for tenant, ts in sorted(high_water.items()) if tenant not in done]
+        return StatusRows(rows)
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.rows, STATUS_SCHEMA)
 
 
 def load_table(
     warehouse: Warehouse,
     spec: TableSpec,
     source: DataFrame,
-    status: DataFrame,
+    status: StatusRows,
     stop_before_status: bool = False,
-) -> tuple[list[LoadResult], DataFrame]:
+) -> tuple[list[LoadResult], StatusRows]:
     """Load one table for all its load tenants; return per-tenant results and the new status."""
     tenants = list(spec.load_tenants)
     if not tenants:
         return [], status
-    ckpts = ex.read_checkpoints(status, spec.schema, spec.table, tenants)
     if spec.load_method == FULL:
         ckpts = {t: None for t in tenants}
+    else:
+        ckpts = status.checkpoints(spec.schema, spec.table, tenants)
     batch = _extract(source, spec, ckpts)
     landing = warehouse.landing(spec)
+    mine = F.col("tenant").isin(tenants)
 
     if spec.load_method == FULL:
         landing.overwrite_partitions(batch)
-        extracted = _tenant_stats(warehouse.read_landing(spec).where(F.col("tenant").isin(tenants)), None)
+        stats = _tenant_stats(warehouse.read_landing(spec).where(mine), None)
+        extracted = {t: (nb, hw) for t, (n, nb, hw) in stats.items()}
+        landed = {t: n for t, (n, nb, hw) in stats.items()}
     elif spec.load_method == INCREMENTAL:
-        keyed = batch.withColumn("batch", _batch_key_column(ckpts))
-        landing.overwrite_partitions(keyed)
-        written = landing.read(_landing_read_schema(spec)).where(_written_batches(ckpts))
-        extracted = _tenant_stats(written, spec.cursor)
+        landing.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
+        stats = _tenant_stats(landing.read(_landing_read_schema(spec)).where(mine), spec.cursor, _written_batches(ckpts))
+        extracted = {t: (nb, hw) for t, (n, nb, hw) in stats.items()}
+        landed = {t: n for t, (n, nb, hw) in stats.items()}
     else:
         stage = warehouse.stage(spec)
         stage.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
         staged = stage.read(_stage_read_schema(spec)).where(_written_batches(ckpts)).drop("batch")
-        extracted = _tenant_stats(staged, spec.cursor)
+        extracted = {t: (nb, hw) for t, (n, nb, hw) in _tenant_stats(staged, spec.cursor).items()}
         if extracted:
             current = warehouse.read_landing(spec)
             merged = upsert(current, staged.select(*current.columns), ["tenant", *spec.merge_keys], [spec.cursor])
             landing.write(merged, partition_by=["tenant"])
+        landed = {t: n for t, (n, nb, hw) in _tenant_stats(warehouse.read_landing(spec).where(mine), None).items()}
 
-    landed = _tenant_stats(warehouse.read_landing(spec).where(F.col("tenant").isin(tenants)), None)
     if stop_before_status:
         raise SyncInterrupted(f"stopped after the data write of {spec.schema}.{spec.table}")
 
     results = []
-    updates = []
+    high_water = {}
     for t in tenants:
         n, hw = extracted.get(t, (0, None))
         before = ckpts.get(t)
@@ -184,16 +232,11 @@ def load_table(
         if spec.load_method != FULL:
             after = before if hw is None else (hw if before is None else max(before, hw))
             if hw is not None:
-                updates.append((spec.schema, spec.table, t, hw))
-        results.append(LoadResult(t, spec.schema, spec.table, spec.load_method, n, landed.get(t, (0, None))[0], before, after))
-    if updates:
-        upd = warehouse.spark.createDataFrame(
-            updates,
-            T.StructType([*STATUS_SCHEMA.fields[:3], T.StructField("_new", T.TimestampNTZType())]),
-        )
-        new_status = ex.advance_checkpoint(status, upd)
-        warehouse.status.write(new_status.coalesce(1))
-        status = warehouse.status.read()
+                high_water[t] = hw
+        results.append(LoadResult(t, spec.schema, spec.table, spec.load_method, n, landed.get(t, 0), before, after))
+    if high_water:
+        status = status.advanced(spec.schema, spec.table, high_water)
+        warehouse.status.write(status.frame(warehouse.spark).coalesce(1))
     return results, status
 
 
@@ -247,11 +290,7 @@ def sync_tables(
     status key, on a source lacking catalog columns, and ``SyncInterrupted`` when
     told to stop before a table's status write.
     """
-    status = warehouse.read_status(initial_status)
-    bad = ex.validate_checkpoint_keys(status).limit(1).collect()
-    if bad:
-        r = bad[0]
-        raise ex.RepeatedStatusKey(f"status key ({r.schema_name}, {r.table_name}, {r.tenant}) repeats")
+    status = StatusRows.load(warehouse.read_status(initial_status))
     for spec in specs:
         key = (spec.schema, spec.table)
         if key not in sources:
