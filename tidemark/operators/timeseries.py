@@ -93,7 +93,7 @@ def rolling_daily(
         F.count(value).alias("_n"), F.sum(value).alias("_s")
     )
     w = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
-    mean = (F.sum("_s").over(w) / F.sum("_n").over(w)).cast("double")
+    mean = F.sum("_s").over(w).cast("double") / F.sum("_n").over(w)
     return daily.select(*keys, "day", F.sum("_n").over(w).alias("n"), mean.alias("mean"))
 
 
