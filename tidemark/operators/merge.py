@@ -23,13 +23,26 @@ def reject_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(F.when(any_null, F.raise_error(F.lit(f"NULL merge key in {list(keys)}"))).otherwise(F.lit(True)))
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str], null_keys: bool = False
+) -> DataFrame:
     """Replace or insert each batch key's latest row; other target rows stay.
 
-    Nothing is deleted. Repeated batch rows count once.
+    Nothing is deleted. Repeated batch rows count once. NULL keys are rejected
+    unless ``null_keys`` says NULL is a key value of its own (as for result tables
+    grouped by a nullable column); then NULL matches NULL.
     """
-    latest = latest_per_key(reject_null_keys(batch, keys), keys, order, target.columns)
-    kept = target.join(latest.select(*keys), list(keys), "left_anti")
+    checked = batch if null_keys else reject_null_keys(batch, keys)
+    latest = latest_per_key(checked, keys, order, target.columns)
+    if null_keys:
+        k = latest.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
+        cond = None
+        for c in keys:
+            eq = target[c].eqNullSafe(k[f"_k_{c}"])
+            cond = eq if cond is None else cond & eq
+        kept = target.join(k, cond, "left_anti")
+    else:
+        kept = target.join(latest.select(*keys), list(keys), "left_anti")
     return kept.unionByName(latest.select(*target.columns))
 
 
