@@ -17,9 +17,13 @@ from tidemark.sources.tables import read_source
 
 
 def distinct_measurements(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    """Measurement rows reduced to ``columns`` (plus id), one row per id."""
+    """Measurement rows reduced to ``columns`` (plus id), one row per id.
+
+    Rows equal in id are copies, so a distinct over the projection is a dedup by id;
+    it plans as a hash aggregate that drops copies before the shuffle.
+    """
     cols = ["id", *[c for c in columns if c != "id"]]
-    return read_source(spark, source_dir, "measurement").select(*cols).dropDuplicates(["id"])
+    return read_source(spark, source_dir, "measurement").select(*cols).distinct()
 
 
 MEASUREMENT_ENRICHED_SQL = """

@@ -50,7 +50,8 @@ FROM v
 
 def _versions(spark: SparkSession, source_dir: str) -> DataFrame:
     p = read_source(spark, source_dir, "physician").where(F.col("updated_at").isNotNull())
-    return p.dropDuplicates(["tenant", "id", "updated_at"])
+    # Rows equal in (tenant, id, updated_at) are copies: a plain distinct removes them.
+    return p.distinct()
 
 
 def physician_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
