@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz_literal
-from tidemark.jobs.extract import FACILITY_MAPPING, MEASUREMENT, PHYSICIAN
+from tidemark.jobs.extract import MEASUREMENT, PHYSICIAN
 from tidemark.jobs.metadata import SOURCE_DATABASE, clinic_specs
 from tidemark.operators import extract as ex
-from tidemark.operators.conform import apply_mapping
 from tidemark.operators.consolidate import preview
-from tidemark.operators.quality_checks import checked_join_dimension
+from tidemark.plans.enrichment import enriched, run_enrichment
 from tidemark.plans.catalog import TableSpec, spec_for
-from tidemark.plans.store import PartitionedTable, write_table
 from tidemark.plans.sync import SyncInterrupted, Warehouse, sync_tables, with_tenants
 from tidemark.session import run_folder
 from tidemark.sources.tables import STATUS_SCHEMA, read_source
@@ -182,21 +180,18 @@ FROM physician p JOIN facility f ON f.tenant = p.tenant AND f.id = p.facility_id
 
 def enrich(physician: DataFrame, facility: DataFrame) -> DataFrame:
     """Physicians joined to their tenant's facilities and mapped to the seven target columns."""
-    fac = facility.select("tenant", F.col("id").alias("_facility_id"), "code", "description")
-    joined = checked_join_dimension(
-        physician.select("tenant", "facility_id", "ehr_id", "npi", "first_name", "middle_name", "last_name"),
-        fac,
-        (physician["tenant"] == fac["tenant"]) & (physician["facility_id"] == fac["_facility_id"]),
-        "inner",
-    )
-    return apply_mapping(joined.drop(fac["tenant"]), ENRICHMENT_MAPPING)
+    fac = facility.select("tenant", "id", "code", "description")
+    return enriched(physician, fac, ["tenant", "facility_id"], ["tenant", "id"], ENRICHMENT_MAPPING)
 
 
 def enrich_physician_facility(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched physician table: written, then read back from storage."""
-    out = run_folder(spark, "enriched-physician")
-    write_table(enrich(read_source(spark, source_dir, "physician"), read_source(spark, source_dir, "facility")), out)
-    return spark.read.parquet(out)
+    physician = read_source(spark, source_dir, "physician")
+    facility = read_source(spark, source_dir, "facility").select("tenant", "id", "code", "description")
+    return run_enrichment(
+        physician, facility, ["tenant", "facility_id"], ["tenant", "id"], ENRICHMENT_MAPPING,
+        run_folder(spark, "enriched-physician"),
+    )
 
 
 SYNC_FACILITY_FULL_SQL = """

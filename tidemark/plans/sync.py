@@ -180,6 +180,58 @@ class StatusRows:
         return spark.createDataFrame(self.rows, STATUS_SCHEMA)
 
 
+Counts = dict[str, int]
+BatchStats = dict[str, tuple[int, dt.datetime | None]]
+
+
+def land_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    """Replace the landing tables of the tenants present in ``rows`` with ``rows`` in landing types."""
+    warehouse.landing(replace(spec, load_method=FULL)).overwrite_partitions(conform_types(rows, spec.columns))
+
+
+def load_full(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> tuple[BatchStats, Counts]:
+    """Replace each tenant's landing partition with all its rows."""
+    warehouse.landing(spec).overwrite_partitions(batch)
+    mine = F.col("tenant").isin(list(spec.load_tenants))
+    stats = _tenant_stats(warehouse.read_landing(spec).where(mine), None)
+    return {t: (nb, hw) for t, (n, nb, hw) in stats.items()}, {t: n for t, (n, nb, hw) in stats.items()}
+
+
+def load_append(
+    warehouse: Warehouse, spec: TableSpec, batch: DataFrame, ckpts: Mapping[str, dt.datetime | None]
+) -> tuple[BatchStats, Counts]:
+    """Append the batch as one partition per tenant, named after the checkpoint it started from.
+
+    A retried batch (its checkpoint not yet advanced) has the same name and so
+    replaces its own rows instead of adding them again.
+    """
+    landing = warehouse.landing(spec)
+    landing.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
+    mine = F.col("tenant").isin(list(spec.load_tenants))
+    stats = _tenant_stats(landing.read(_landing_read_schema(spec)).where(mine), spec.cursor, _written_batches(ckpts))
+    return {t: (nb, hw) for t, (n, nb, hw) in stats.items()}, {t: n for t, (n, nb, hw) in stats.items()}
+
+
+def load_merge(
+    warehouse: Warehouse, spec: TableSpec, batch: DataFrame, ckpts: Mapping[str, dt.datetime | None]
+) -> tuple[BatchStats, Counts]:
+    """Stage the batch per tenant, then upsert it by key into the next version of the landing table.
+
+    An empty batch leaves the landing table as it is.
+    """
+    stage = warehouse.stage(spec)
+    stage.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
+    staged = stage.read(_stage_read_schema(spec)).where(_written_batches(ckpts)).drop("batch")
+    extracted = {t: (nb, hw) for t, (n, nb, hw) in _tenant_stats(staged, spec.cursor).items()}
+    if extracted:
+        current = warehouse.read_landing(spec)
+        merged = upsert(current, staged.select(*current.columns), ["tenant", *spec.merge_keys], [spec.cursor])
+        warehouse.landing(spec).write(merged, partition_by=["tenant"])
+    mine = F.col("tenant").isin(list(spec.load_tenants))
+    landed = {t: n for t, (n, nb, hw) in _tenant_stats(warehouse.read_landing(spec).where(mine), None).items()}
+    return extracted, landed
+
+
 def load_table(
     warehouse: Warehouse,
     spec: TableSpec,
@@ -196,29 +248,12 @@ def load_table(
     else:
         ckpts = status.checkpoints(spec.schema, spec.table, tenants)
     batch = _extract(source, spec, ckpts)
-    landing = warehouse.landing(spec)
-    mine = F.col("tenant").isin(tenants)
-
     if spec.load_method == FULL:
-        landing.overwrite_partitions(batch)
-        stats = _tenant_stats(warehouse.read_landing(spec).where(mine), None)
-        extracted = {t: (nb, hw) for t, (n, nb, hw) in stats.items()}
-        landed = {t: n for t, (n, nb, hw) in stats.items()}
+        extracted, landed = load_full(warehouse, spec, batch)
     elif spec.load_method == INCREMENTAL:
-        landing.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
-        stats = _tenant_stats(landing.read(_landing_read_schema(spec)).where(mine), spec.cursor, _written_batches(ckpts))
-        extracted = {t: (nb, hw) for t, (n, nb, hw) in stats.items()}
-        landed = {t: n for t, (n, nb, hw) in stats.items()}
+        extracted, landed = load_append(warehouse, spec, batch, ckpts)
     else:
-        stage = warehouse.stage(spec)
-        stage.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
-        staged = stage.read(_stage_read_schema(spec)).where(_written_batches(ckpts)).drop("batch")
-        extracted = {t: (nb, hw) for t, (n, nb, hw) in _tenant_stats(staged, spec.cursor).items()}
-        if extracted:
-            current = warehouse.read_landing(spec)
-            merged = upsert(current, staged.select(*current.columns), ["tenant", *spec.merge_keys], [spec.cursor])
-            landing.write(merged, partition_by=["tenant"])
-        landed = {t: n for t, (n, nb, hw) in _tenant_stats(warehouse.read_landing(spec).where(mine), None).items()}
+        extracted, landed = load_merge(warehouse, spec, batch, ckpts)
 
     if stop_before_status:
         raise SyncInterrupted(f"stopped after the data write of {spec.schema}.{spec.table}")
