@@ -181,20 +181,19 @@ SELECT uuid, unhex(replace(uuid, '-', '')) AS uuid_bytes FROM (
 
 
 def uuid_to_binary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every distinct UUID text of the sources with its 16-byte form."""
-    p = read_source(spark, source_dir, "physician")
-    f = read_source(spark, source_dir, "facility")
-    m = read_source(spark, source_dir, "measurement")
-    texts = (
-        p.select(F.col("id").alias("uuid"))
-        .unionAll(p.select("facility_id"))
-        .unionAll(f.select("id"))
-        .unionAll(m.select("facility_id"))
-        .unionAll(m.select("physician_id"))
+    """Every distinct UUID text of the sources with its 16-byte form (one scan per table)."""
+    def texts(table: str, *columns: str) -> DataFrame:
+        df = read_source(spark, source_dir, table)
+        return df.select(F.explode(F.array(*columns)).alias("uuid"))
+
+    found = (
+        texts("physician", "id", "facility_id")
+        .unionAll(texts("facility", "id"))
+        .unionAll(texts("measurement", "facility_id", "physician_id"))
         .where(F.col("uuid").isNotNull())
         .distinct()
     )
-    return texts.select("uuid", uuid_bytes("uuid").alias("uuid_bytes"))
+    return found.select("uuid", uuid_bytes("uuid").alias("uuid_bytes"))
 
 
 CONFORM_MEASUREMENT_TYPES_SQL = """

@@ -138,10 +138,7 @@ def refresh_consolidated_two_rounds(spark: SparkSession, source_dir: str) -> Dat
 
 def reconcile_measurement_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per tenant: source rows, rows landed by the incremental load, and why the rest was skipped."""
-    spec = spec_for(clinic_specs(spark, source_dir), *MEASUREMENT)
-    tenants = read_source(spark, source_dir, "measurement").select("tenant").distinct()
-    tenant_list = [r.tenant for r in tenants.collect()]
-    spec = with_tenants(spec, tenant_list, [])
+    spec = with_tenants(spec_for(clinic_specs(spark, source_dir), *MEASUREMENT), consolidate_tenants=[])
     warehouse, _ = _run(spark, source_dir, [spec])
     landed = warehouse.read_landing(spec).groupBy("tenant").agg(F.count(F.lit(1)).alias("landed_rows"))
     status = read_source(spark, source_dir, "processing_status")
