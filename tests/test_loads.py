@@ -162,3 +162,18 @@ def test_incremental_rounds_equal_one_load(spark, data_root, scratch):
     sync_tables(twice, [spec_m], {("quality", "measurement"): src.where(F.col("created_at") < F.lit(cut))}, empty_status(spark))
     sync_tables(twice, [spec_m], {("quality", "measurement"): src}, empty_status(spark))
     assert sorted(map(tuple, twice.read_landing(spec_m).collect())) == sorted(map(tuple, once.read_landing(spec_m).collect()))
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    import glob
+
+    wh, sp = Warehouse(spark, scratch, merge_buckets=16), spec("merge")
+    rows = [(f"00000000-0000-0000-0000-{i:012d}", "a", "v", T0) for i in range(200)]
+    run(spark, wh, sp, rows)
+    base = wh.landing_path(sp)
+    assert len(glob.glob(f"{base}/w=1/_bucket=*")) == 16
+    changed = rows + [(rows[0][0], "a", "changed", T0 + dt.timedelta(days=1))]
+    run(spark, wh, sp, changed)
+    assert len(glob.glob(f"{base}/w=2/_bucket=*")) == 1
+    got = {r.id: r.v for r in wh.read_landing(sp).collect()}
+    assert len(got) == 200 and got[rows[0][0]] == "changed" and got[rows[1][0]] == "v"

@@ -5,7 +5,10 @@ Three layouts cover the load methods:
 * ``VersionedTable``: every write goes to a new ``v=<n>`` folder; readers take the
   newest folder whose Spark job committed (it holds ``_SUCCESS``). A reader sees the
   old or the new version, never a mix, and a failed write leaves the old one current.
-  Used for merge landing tables, the status table and consolidated tables.
+  Used for the status table and consolidated tables.
+* ``BucketedTable``: keyed rows spread over hash buckets, with a versioned manifest
+  naming each bucket's current folder. Used for merge landing tables: an upsert
+  rewrites only the buckets its batch touches.
 * ``PartitionedTable``: one dataset partitioned by ``tenant`` (and ``batch`` for
   appends), written with dynamic partition overwrite. A full load replaces exactly
   the tenants it loads; an append writes one ``batch`` partition per tenant, named
@@ -19,6 +22,7 @@ one job loads every tenant of a table with a single scan of the source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -119,3 +123,64 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def save_catalog_table(df: DataFrame, database: str, table: str, mode: str = "append") -> None:
     """Write rows to a catalog table; append matches columns by name."""
     df.write.mode(mode).saveAsTable(f"{database}.{table}")
+
+
+class BucketedTable:
+    """A keyed table whose upserts rewrite only the hash buckets they touch.
+
+    Rows are spread over ``buckets`` folders by a hash of the key columns. A small
+    manifest (itself a ``VersionedTable``: one row per bucket naming its current
+    folder) says which files make up the table. An upsert reads the touched buckets,
+    writes their new contents under a fresh ``w=<n>`` folder, and then commits a new
+    manifest. Committing the manifest is the one switch readers see, so they get the
+    old table or the new one, never a mix; a failed write leaves unreferenced files
+    and the old manifest.
+    """
+
+    BUCKET = "_bucket"
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+        self.manifest = VersionedTable(spark, f"{self.path}/_manifest")
+
+    def bucket_of(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return self.manifest.exists()
+
+    def _entries(self) -> dict[int, str]:
+        if not self.manifest.exists():
+            return {}
+        return {r.bucket: r.folder for r in self.manifest.read().collect()}
+
+    def read(self, schema, buckets: list[int] | None = None) -> DataFrame:
+        """The table's rows (of the given buckets only, when listed)."""
+        entries = self._entries()
+        folders = [f for b, f in sorted(entries.items()) if buckets is None or b in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def upsert_buckets(self, new_rows: DataFrame, touched: list[int]) -> None:
+        """Replace the touched buckets with ``new_rows`` (their complete new contents)."""
+        if not touched:
+            return
+        taken = [int(n[2:]) for n in _child_dirs(self.spark, self.path) if n.startswith("w=") and n[2:].isdigit()]
+        folder = f"{self.path}/w={max(taken, default=0) + 1}"
+        rows = new_rows.withColumn(self.BUCKET, self.bucket_of())
+        rows.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
+        entries = self._entries()
+        written = {b for b in touched if _exists(self.spark, f"{folder}/{self.BUCKET}={b}")}
+        for b in touched:
+            if b in written:
+                entries[b] = f"{folder}/{self.BUCKET}={b}"
+            else:
+                entries.pop(b, None)
+        manifest = self.spark.createDataFrame(
+            sorted(entries.items()), "bucket int, folder string"
+        ).coalesce(1)
+        self.manifest.write(manifest)

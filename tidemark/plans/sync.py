@@ -34,7 +34,7 @@ from tidemark.operators.conform import conform_types, landing_schema
 from tidemark.operators.consolidate import consolidate
 from tidemark.operators.merge import upsert
 from tidemark.plans.catalog import FULL, INCREMENTAL, MERGE, TableSpec
-from tidemark.plans.store import PartitionedTable, VersionedTable
+from tidemark.plans.store import BucketedTable, PartitionedTable, VersionedTable
 from tidemark.sources.tables import STATUS_SCHEMA
 
 SUMMARY_SCHEMA = T.StructType(
@@ -75,17 +75,19 @@ class LoadResult:
 class Warehouse:
     """Where a replication keeps its landing, stage, status and consolidated tables."""
 
-    def __init__(self, spark: SparkSession, root: str, source_database: str = "source"):
+    def __init__(self, spark: SparkSession, root: str, source_database: str = "source", merge_buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.source_database = source_database
+        # Hash buckets of a merge landing table; a merge rewrites only those its batch touches.
+        self.merge_buckets = merge_buckets
 
     def landing_path(self, spec: TableSpec) -> str:
         return f"{self.root}/data_ingestion/{self.source_database}_{spec.schema}/{spec.table}"
 
     def landing(self, spec: TableSpec):
         if spec.load_method == MERGE:
-            return VersionedTable(self.spark, self.landing_path(spec))
+            return BucketedTable(self.spark, self.landing_path(spec), ["tenant", *spec.merge_keys], self.merge_buckets)
         parts = ["tenant", "batch"] if spec.load_method == INCREMENTAL else ["tenant"]
         return PartitionedTable(self.spark, self.landing_path(spec), parts)
 
@@ -108,7 +110,8 @@ class Warehouse:
         if not store.exists():
             return self.spark.createDataFrame([], T.StructType([T.StructField("tenant", T.StringType()), *landing_schema(spec.columns).fields]))
         if spec.load_method == MERGE:
-            return store.read().select(*cols)
+            schema = T.StructType([T.StructField("tenant", T.StringType()), *landing_schema(spec.columns).fields])
+            return store.read(schema).select(*cols)
         parts = [T.StructField("tenant", T.StringType())]
         if spec.load_method == INCREMENTAL:
             parts.append(T.StructField("batch", T.StringType()))
@@ -224,9 +227,13 @@ def load_merge(
     staged = stage.read(_stage_read_schema(spec)).where(_written_batches(ckpts)).drop("batch")
     extracted = {t: (nb, hw) for t, (n, nb, hw) in _tenant_stats(staged, spec.cursor).items()}
     if extracted:
-        current = warehouse.read_landing(spec)
+        landing = warehouse.landing(spec)
+        keyed = staged.withColumn("_b", landing.bucket_of())
+        touched = sorted(r._b for r in keyed.select("_b").distinct().collect())
+        schema = T.StructType([T.StructField("tenant", T.StringType()), *landing_schema(spec.columns).fields])
+        current = landing.read(schema, touched)
         merged = upsert(current, staged.select(*current.columns), ["tenant", *spec.merge_keys], [spec.cursor])
-        warehouse.landing(spec).write(merged, partition_by=["tenant"])
+        landing.upsert_buckets(merged, touched)
     mine = F.col("tenant").isin(list(spec.load_tenants))
     landed = {t: n for t, (n, nb, hw) in _tenant_stats(warehouse.read_landing(spec).where(mine), None).items()}
     return extracted, landed
