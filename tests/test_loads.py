@@ -77,12 +77,19 @@ def test_incremental_retry_replaces_its_batch(spark, scratch):
 
 def test_full_load_replaces_and_forgets_deleted_rows(spark, scratch):
     wh, sp = Warehouse(spark, scratch), spec("full", consolidate=())
-    run(spark, wh, sp, [(U1, "a", "x", None), (U2, "a", "y", None)])
+    run(spark, wh, sp, [(U1, "a", "x", None), (U2, "a", "y", None), (U2, "b", "z", None)])
     run(spark, wh, sp, [(U1, "a", "x", None)])
-    assert landed(wh, sp) == [("a", U1, "x", None)]
+    assert landed(wh, sp) == [("a", U1, "x", None)]  # b's source is empty now: its rows are gone too
     assert not wh.status.exists()
 
 
+def test_full_load_keeps_tenants_it_does_not_load(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    run(spark, wh, spec("full", tenants=("a", "b"), consolidate=()), [(U1, "a", "x", None), (U2, "b", "y", None)])
+    run(spark, wh, spec("full", tenants=("a",), consolidate=()), [(U2, "a", "new", None)])
+    assert landed(wh, spec("full")) == [("a", U2, "new", None), ("b", U2, "y", None)]
+
+
 def test_blank_tenant_list_skips_the_step(spark, scratch):
     wh, sp = Warehouse(spark, scratch), spec("incremental", tenants=(), consolidate=())
     assert run(spark, wh, sp, [(U1, "a", "x", T0)]).count() == 0

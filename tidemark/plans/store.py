@@ -5,17 +5,17 @@ Three layouts cover the load methods:
 * ``VersionedTable``: every write goes to a new ``v=<n>`` folder; readers take the
   newest folder whose Spark job committed (it holds ``_SUCCESS``). A reader sees the
   old or the new version, never a mix, and a failed write leaves the old one current.
-  Used for the status table and consolidated tables.
+  Used for full-load landing tables, the status table and consolidated tables.
 * ``BucketedTable``: keyed rows spread over hash buckets, with a versioned manifest
   naming each bucket's current folder. Used for merge landing tables: an upsert
   rewrites only the buckets its batch touches.
 * ``PartitionedTable``: one dataset partitioned by ``tenant`` (and ``batch`` for
-  appends), written with dynamic partition overwrite. A full load replaces exactly
-  the tenants it loads; an append writes one ``batch`` partition per tenant, named
-  after the checkpoint the batch started from, so a retried batch replaces its own
-  rows instead of adding them again.
+  appends), written with dynamic partition overwrite. An append writes one ``batch``
+  partition per tenant, named after the checkpoint the batch started from, so a
+  retried batch replaces its own rows instead of adding them again. Stage tables
+  use it too: each tenant's stage is replaced by its newest batch.
 
-Each tenant's landing table is the ``tenant=<name>`` part of its table's dataset, so
+Each tenant's landing table is its ``tenant=<name>`` part of the table's dataset, so
 one job loads every tenant of a table with a single scan of the source.
 """
 

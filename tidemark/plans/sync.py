@@ -88,8 +88,9 @@ class Warehouse:
     def landing(self, spec: TableSpec):
         if spec.load_method == MERGE:
             return BucketedTable(self.spark, self.landing_path(spec), ["tenant", *spec.merge_keys], self.merge_buckets)
-        parts = ["tenant", "batch"] if spec.load_method == INCREMENTAL else ["tenant"]
-        return PartitionedTable(self.spark, self.landing_path(spec), parts)
+        if spec.load_method == FULL:
+            return VersionedTable(self.spark, self.landing_path(spec))
+        return PartitionedTable(self.spark, self.landing_path(spec), ["tenant", "batch"])
 
     def stage(self, spec: TableSpec) -> PartitionedTable:
         return PartitionedTable(
@@ -112,11 +113,9 @@ class Warehouse:
         if spec.load_method == MERGE:
             schema = T.StructType([T.StructField("tenant", T.StringType()), *landing_schema(spec.columns).fields])
             return store.read(schema).select(*cols)
-        parts = [T.StructField("tenant", T.StringType())]
-        if spec.load_method == INCREMENTAL:
-            parts.append(T.StructField("batch", T.StringType()))
-        schema = T.StructType([*landing_schema(spec.columns).fields, *parts])
-        return store.read(schema).select(*cols)
+        if spec.load_method == FULL:
+            return store.read().select(*cols)
+        return store.read(_landing_read_schema(spec)).select(*cols)
 
     def read_status(self, initial: DataFrame | None) -> DataFrame:
         if self.status.exists():
@@ -188,14 +187,22 @@ BatchStats = dict[str, tuple[int, dt.datetime | None]]
 
 
 def land_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Replace the landing tables of the tenants present in ``rows`` with ``rows`` in landing types."""
-    warehouse.landing(replace(spec, load_method=FULL)).overwrite_partitions(conform_types(rows, spec.columns))
+    """Recreate the landing tables of ``spec``'s load tenants from ``rows``, in landing types."""
+    full = replace(spec, load_method=FULL)
+    load_full(warehouse, full, conform_types(rows.where(F.col("tenant").isin(list(spec.load_tenants))), spec.columns))
 
 
 def load_full(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> tuple[BatchStats, Counts]:
-    """Replace each tenant's landing partition with all its rows."""
-    warehouse.landing(spec).overwrite_partitions(batch)
+    """Replace each load tenant's landing rows with all its current rows, as one new committed version.
+
+    A tenant whose source is now empty ends with no rows; other tenants' rows are kept.
+    """
+    landing = warehouse.landing(spec)
     mine = F.col("tenant").isin(list(spec.load_tenants))
+    rows = batch.select("tenant", *spec.column_names)
+    if landing.exists():
+        rows = rows.unionByName(warehouse.read_landing(spec).where(~mine))
+    landing.write(rows, partition_by=["tenant"])
     stats = _tenant_stats(warehouse.read_landing(spec).where(mine), None)
     return {t: (nb, hw) for t, (n, nb, hw) in stats.items()}, {t: n for t, (n, nb, hw) in stats.items()}
 
