@@ -78,12 +78,27 @@ FROM m GROUP BY tenant, facility_id, CAST(created_at AS DATE), measure_code
 """
 
 
+def distinct_within_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct rows, deduplicated inside one hash partitioning by the grouping keys.
+
+    A later aggregation on ``keys`` reuses that partitioning, so dedup and aggregation
+    share one shuffle. Only for keys fine enough that no single group is large (here
+    they include the day).
+    """
+    return rows.repartition(*keys).distinct()
+
+
 def facility_daily_measure_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per facility, day and measure code: counts and score statistics."""
-    m = distinct_measurements(spark, source_dir, "tenant", "facility_id", "measure_code", "score", "created_at")
+    keys = ["tenant", "facility_id", "day", "measure_code"]
+    m = (
+        read_source(spark, source_dir, "measurement")
+        .where(F.col("created_at").isNotNull())
+        .select("id", "tenant", "facility_id", "measure_code", "score", F.to_date("created_at").alias("day"))
+    )
     return (
-        m.where(F.col("created_at").isNotNull())
-        .groupBy("tenant", "facility_id", F.to_date("created_at").alias("day"), "measure_code")
+        distinct_within_groups(m, keys)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("measurements"),
             F.count("score").alias("scored"),
@@ -222,10 +237,13 @@ FROM d WINDOW w AS (PARTITION BY tenant, facility_id ORDER BY day RANGE BETWEEN
 
 def rolling_7day_facility_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seven-day rolling count and mean score per facility, for days with scored measurements."""
-    m = distinct_measurements(spark, source_dir, "tenant", "facility_id", "score", "created_at").where(
-        F.col("created_at").isNotNull() & F.col("facility_id").isNotNull() & F.col("score").isNotNull()
+    m = (
+        read_source(spark, source_dir, "measurement")
+        .where(F.col("created_at").isNotNull() & F.col("facility_id").isNotNull() & F.col("score").isNotNull())
+        .select("id", "tenant", "facility_id", "score", F.to_date("created_at").alias("day"))
     )
-    r = rolling_daily(m, ["tenant", "facility_id"], "created_at", "score", days=7)
+    m = distinct_within_groups(m, ["tenant", "facility_id", "day"])
+    r = rolling_daily(m, ["tenant", "facility_id"], "day", "score", days=7)
     return r.select("tenant", "facility_id", "day", F.col("n").alias("scored_7d"), F.col("mean").alias("avg_score_7d"))
 
 

@@ -81,15 +81,15 @@ def sessions(
 
 
 def rolling_daily(
-    rows: DataFrame, keys: Sequence[str], ts: str, value: str, days: int
+    rows: DataFrame, keys: Sequence[str], day: str, value: str, days: int
 ) -> DataFrame:
     """Per key and day with rows: count and mean of ``value`` over that day and the ``days - 1`` before.
 
-    Rows are first folded to one row per key and day, so the window runs over days,
-    not over rows, and a hot key costs at most one row per day.
+    ``day`` is a date column. Rows are first folded to one row per key and day, so the
+    window runs over days, not over rows, and a hot key costs at most one row per day.
     """
     keys = list(keys)
-    daily = rows.groupBy(*keys, F.to_date(ts).alias("day")).agg(
+    daily = rows.groupBy(*keys, F.col(day).alias("day")).agg(
         F.count(value).alias("_n"), F.sum(value).alias("_s")
     )
     w = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
