@@ -184,3 +184,13 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     assert len(glob.glob(f"{base}/w=2/_bucket=*")) == 1
     got = {r.id: r.v for r in wh.read_landing(sp).collect()}
     assert len(got) == 200 and got[rows[0][0]] == "changed" and got[rows[1][0]] == "v"
+
+
+def test_preview_takes_five_distinct_rows_of_the_table(spark, data_root):
+    from tidemark.jobs.sync import consolidate_facility, preview_consolidated
+
+    folder = f"{data_root}/sf0.001"
+    table = [tuple(r) for r in consolidate_facility(spark, folder).collect()]
+    rows = [tuple(r) for r in preview_consolidated(spark, folder).collect()]
+    assert len(rows) == min(5, len(table)) and len(set(rows)) == len(rows)
+    assert all(r in table for r in rows)
