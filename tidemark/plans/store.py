@@ -128,59 +128,74 @@ def save_catalog_table(df: DataFrame, database: str, table: str, mode: str = "ap
 class BucketedTable:
     """A keyed table whose upserts rewrite only the hash buckets they touch.
 
-    Rows are spread over ``buckets`` folders by a hash of the key columns. A small
-    manifest (itself a ``VersionedTable``: one row per bucket naming its current
-    folder) says which files make up the table. An upsert reads the touched buckets,
-    writes their new contents under a fresh ``w=<n>`` folder, and then commits a new
-    manifest. Committing the manifest is the one switch readers see, so they get the
-    old table or the new one, never a mix; a failed write leaves unreferenced files
-    and the old manifest.
+    Rows are spread over hash buckets of the key columns. A small manifest (itself a
+    ``VersionedTable``: one row per bucket naming its current folder, plus the bucket
+    count) says which files make up the table. An upsert reads the touched buckets,
+    writes their new contents under a fresh ``w=<n>`` folder, one file per bucket,
+    and then commits a new manifest. Committing the manifest is the one switch
+    readers see, so they get the old table or the new one, never a mix; a failed
+    write leaves unreferenced files and the old manifest.
+
+    The bucket count is fixed when the table is first written: the given count, or
+    one bucket per ``ROWS_PER_BUCKET`` rows of the first batch.
     """
 
     BUCKET = "_bucket"
+    ROWS_PER_BUCKET = 1_000_000
+    MAX_BUCKETS = 8192
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
         self.manifest = VersionedTable(spark, f"{self.path}/_manifest")
+        self._requested = buckets
 
-    def bucket_of(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _load(self) -> tuple[int | None, dict[int, str]]:
+        if not self.manifest.exists():
+            return None, {}
+        rows = self.manifest.read().collect()
+        count = rows[0].buckets if rows else None
+        return count, {r.bucket: r.folder for r in rows}
+
+    def bucket_count(self, expected_rows: int = 0) -> int:
+        """The table's bucket count (chosen now for a table not yet written)."""
+        count, _ = self._load()
+        if count is not None:
+            return count
+        if self._requested:
+            return self._requested
+        return max(1, min(self.MAX_BUCKETS, -(-expected_rows // self.ROWS_PER_BUCKET)))
+
+    def bucket_of(self, buckets: int):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
 
     def exists(self) -> bool:
         return self.manifest.exists()
 
-    def _entries(self) -> dict[int, str]:
-        if not self.manifest.exists():
-            return {}
-        return {r.bucket: r.folder for r in self.manifest.read().collect()}
-
     def read(self, schema, buckets: list[int] | None = None) -> DataFrame:
         """The table's rows (of the given buckets only, when listed)."""
-        entries = self._entries()
+        _, entries = self._load()
         folders = [f for b, f in sorted(entries.items()) if buckets is None or b in buckets]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def upsert_buckets(self, new_rows: DataFrame, touched: list[int]) -> None:
+    def upsert_buckets(self, new_rows: DataFrame, touched: list[int], buckets: int) -> None:
         """Replace the touched buckets with ``new_rows`` (their complete new contents)."""
         if not touched:
             return
         taken = [int(n[2:]) for n in _child_dirs(self.spark, self.path) if n.startswith("w=") and n[2:].isdigit()]
         folder = f"{self.path}/w={max(taken, default=0) + 1}"
-        rows = new_rows.withColumn(self.BUCKET, self.bucket_of())
-        rows.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
-        entries = self._entries()
-        written = {b for b in touched if _exists(self.spark, f"{folder}/{self.BUCKET}={b}")}
+        rows = new_rows.withColumn(self.BUCKET, self.bucket_of(buckets))
+        rows.repartition(self.BUCKET).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
+        _, entries = self._load()
         for b in touched:
-            if b in written:
+            if _exists(self.spark, f"{folder}/{self.BUCKET}={b}"):
                 entries[b] = f"{folder}/{self.BUCKET}={b}"
             else:
                 entries.pop(b, None)
         manifest = self.spark.createDataFrame(
-            sorted(entries.items()), "bucket int, folder string"
+            [(b, f, buckets) for b, f in sorted(entries.items())], "bucket int, folder string, buckets int"
         ).coalesce(1)
         self.manifest.write(manifest)

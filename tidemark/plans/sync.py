@@ -75,11 +75,12 @@ class LoadResult:
 class Warehouse:
     """Where a replication keeps its landing, stage, status and consolidated tables."""
 
-    def __init__(self, spark: SparkSession, root: str, source_database: str = "source", merge_buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, source_database: str = "source", merge_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.source_database = source_database
-        # Hash buckets of a merge landing table; a merge rewrites only those its batch touches.
+        # Hash buckets of a new merge landing table (default: sized from its first batch);
+        # a merge rewrites only the buckets its batch touches.
         self.merge_buckets = merge_buckets
 
     def landing_path(self, spec: TableSpec) -> str:
@@ -235,12 +236,13 @@ def load_merge(
     extracted = {t: (nb, hw) for t, (n, nb, hw) in _tenant_stats(staged, spec.cursor).items()}
     if extracted:
         landing = warehouse.landing(spec)
-        keyed = staged.withColumn("_b", landing.bucket_of())
+        buckets = landing.bucket_count(sum(n for n, _ in extracted.values()))
+        keyed = staged.withColumn("_b", landing.bucket_of(buckets))
         touched = sorted(r._b for r in keyed.select("_b").distinct().collect())
         schema = T.StructType([T.StructField("tenant", T.StringType()), *landing_schema(spec.columns).fields])
         current = landing.read(schema, touched)
         merged = upsert(current, staged.select(*current.columns), ["tenant", *spec.merge_keys], [spec.cursor])
-        landing.upsert_buckets(merged, touched)
+        landing.upsert_buckets(merged, touched, buckets)
     mine = F.col("tenant").isin(list(spec.load_tenants))
     landed = {t: n for t, (n, nb, hw) in _tenant_stats(warehouse.read_landing(spec).where(mine), None).items()}
     return extracted, landed
