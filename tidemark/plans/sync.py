@@ -218,9 +218,12 @@ def load_append(
     """
     landing = warehouse.landing(spec)
     landing.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
-    mine = F.col("tenant").isin(list(spec.load_tenants))
-    stats = _tenant_stats(landing.read(_landing_read_schema(spec)).where(mine), spec.cursor, _written_batches(ckpts))
-    return {t: (nb, hw) for t, (n, nb, hw) in stats.items()}, {t: n for t, (n, nb, hw) in stats.items()}
+    rows = landing.read(_landing_read_schema(spec)).where(F.col("tenant").isin(list(spec.load_tenants)))
+    # Counting by partition column reads only file footers; the batch's own stats read
+    # just the partitions written now.
+    landed = {r.tenant: r["count"] for r in rows.groupBy("tenant").count().collect()}
+    written = _tenant_stats(rows.where(_written_batches(ckpts)), spec.cursor)
+    return {t: (n, hw) for t, (n, nb, hw) in written.items()}, landed
 
 
 def load_merge(
