@@ -51,9 +51,43 @@ def uuid_to_binary(c: Column | str) -> Column:
     )
 
 
-def to_utc_ntz(c: Column | str, session_time_zone: str) -> Column:
-    """A zoned timestamp as its UTC wall-clock time without zone."""
-    return F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone, whatever the session zone.
+
+    Built from zone-less subtraction: casting to a zoned timestamp would move times
+    that fall into a daylight-saving gap or overlap of the session zone.
+    """
+    iv = _col(c) - F.lit(_EPOCH).cast("timestamp_ntz")
+    return (
+        F.extract(F.lit("DAY"), iv).cast("long") * 86_400_000_000
+        + F.extract(F.lit("HOUR"), iv).cast("long") * 3_600_000_000
+        + F.extract(F.lit("MINUTE"), iv).cast("long") * 60_000_000
+        + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("long")
+    )
+
+
+def micros_to_ntz(micros: Column) -> Column:
+    """The timestamp without zone that lies ``micros`` microseconds after 1970-01-01 00:00."""
+    days = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    rest = (micros - days.cast("long") * 86_400_000_000).cast("decimal(18,0)") / F.lit(1_000_000)
+    return (
+        F.lit(_EPOCH).cast("timestamp_ntz")
+        + F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+    )
+
+
+def to_utc_ntz(c: Column | str) -> Column:
+    """A zoned timestamp (an instant) as its UTC wall-clock time without zone."""
+    return micros_to_ntz(F.unix_micros(_col(c)))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (both without zone), rounded down."""
+    diff = ntz_micros(end) - ntz_micros(start)
+    return F.floor(diff / F.lit(1_000_000)).cast("long")
 
 
 def landing_text(c: Column | str) -> Column:
@@ -69,6 +103,6 @@ def ntz_literal(value: dt.datetime | str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def ntz_as_utc_instant(c: Column | str, session_time_zone: str) -> Column:
+def ntz_as_utc_instant(c: Column | str) -> Column:
     """A timestamp without zone read as UTC wall-clock time, as an instant (``timestamp``)."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(session_time_zone), _col(c)).cast("timestamp")
+    return F.timestamp_micros(ntz_micros(c))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import seconds_between
 from tidemark.jobs.history import current_physicians
 from tidemark.jobs.quality import MAX_FACILITY_ROWS
 from tidemark.operators.extract import checked_small
@@ -221,7 +222,7 @@ def patient_measure_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.where(F.col("_prev_id").isNotNull()).select(
         "tenant", "patient_id", "measure_code", "id", "created_at",
         F.col("_prev_id").alias("previous_id"),
-        F.timestamp_diff("SECOND", F.col("_prev_ts"), F.col("created_at")).alias("gap_seconds"),
+        seconds_between("_prev_ts", "created_at").alias("gap_seconds"),
     )
 
 

@@ -30,13 +30,13 @@ def landing_schema(columns: Sequence[ColumnSpec]) -> T.StructType:
     return T.StructType([T.StructField(c.name, landing_type(c)) for c in columns])
 
 
-def _conform_column(df: DataFrame, spec: ColumnSpec, time_zone: str):
+def _conform_column(df: DataFrame, spec: ColumnSpec):
     current = df.schema[spec.name].dataType
     col = F.col(spec.name)
     target = landing_type(spec)
     if isinstance(target, T.TimestampNTZType):
         if isinstance(current, T.TimestampType):
-            return to_utc_ntz(col, time_zone).alias(spec.name)
+            return to_utc_ntz(col).alias(spec.name)
         return col.cast(target).alias(spec.name)
     if isinstance(target, T.DecimalType):
         return col.cast(target).alias(spec.name)
@@ -56,9 +56,8 @@ def conform_types(df: DataFrame, columns: Sequence[ColumnSpec], carry: Sequence[
     missing = [c.name for c in columns if c.name not in df.columns]
     if missing:
         raise ValueError(f"source lacks catalog columns {missing}")
-    tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     kept = [F.col(c) for c in carry if c in df.columns]
-    return df.select(*kept, *[_conform_column(df, c, tz) for c in columns])
+    return df.select(*kept, *[_conform_column(df, c) for c in columns])
 
 
 def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]]) -> DataFrame:

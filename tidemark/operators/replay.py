@@ -34,8 +34,8 @@ def first_round(visible_at: Column, start: dt.date) -> Column:
     the first round on.
     """
     start_lit = ntz_literal(dt.datetime.combine(start, dt.time()))
-    next_midnight = F.date_trunc("day", visible_at) + F.expr("INTERVAL 1 DAY")
-    return F.when(visible_at.isNull(), start_lit).otherwise(F.greatest(next_midnight.cast("timestamp_ntz"), start_lit))
+    next_midnight = F.date_add(F.to_date(visible_at), 1).cast("timestamp_ntz")
+    return F.when(visible_at.isNull(), start_lit).otherwise(F.greatest(next_midnight, start_lit))
 
 
 def replay_extracted(

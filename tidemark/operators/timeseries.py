@@ -13,9 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import ntz_micros
+
 
 def _bucket(ts: str, unit: str):
-    return F.date_trunc(unit, F.col(ts))
+    """The time bucket of a zone-less timestamp: its date, or its hour as a count of hours."""
+    if unit == "day":
+        return F.to_date(F.col(ts))
+    if unit == "hour":
+        return F.floor(ntz_micros(ts) / F.lit(3_600_000_000))
+    raise ValueError(f"unknown bucket unit {unit}")
 
 
 def previous_in_order(
@@ -56,7 +63,7 @@ def sessions(
     carry = bucket_max.select(*keys, "_bucket", F.lag("_bmax").over(over_buckets).alias("_carry_ts"))
     within = Window.partitionBy(*keys, "_bucket").orderBy(ts, count_col)
     prev = F.coalesce(F.lag(ts).over(within), F.col("_carry_ts"))
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col(ts))
+    gap = ntz_micros(ts) - ntz_micros(prev)
     marked = b.join(carry, [*keys, "_bucket"], "left").withColumn(
         "_is_start", prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000))
     )
