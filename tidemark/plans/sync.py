@@ -7,12 +7,13 @@ rebuilt from the landing tables.
 
 Load methods:
 
-* full: each tenant's landing partition is replaced by all its rows.
+* full: the landing table is written as a new committed version in which every
+  load tenant's rows are replaced by all its current rows.
 * incremental: the batch is appended as one partition per tenant, named after the
   checkpoint it started from; rerunning a batch that did not reach its checkpoint
   write replaces those rows instead of adding them again.
 * merge: the batch replaces the tenant's stage partition, then is upserted by key
-  into the landing table, which is written as a new committed version.
+  into the hash-bucketed landing table; only the buckets it touches are rewritten.
 
 The checkpoint of a table is written after its data, so a stop between the two
 leaves a checkpoint that still points before the landed batch; the rerun extracts
@@ -133,12 +134,10 @@ def _extract(source: DataFrame, spec: TableSpec, ckpts: Mapping[str, dt.datetime
     return conform_types(ex.extract_projection(rows, json_cols, clamp_cols), spec.columns)
 
 
-def _tenant_stats(df: DataFrame, cursor: str | None, batch_pred=None) -> dict[str, tuple[int, int, dt.datetime | None]]:
-    """Per tenant in one job: all rows, rows of the just-written batch, and that batch's greatest cursor."""
-    in_batch = F.lit(True) if batch_pred is None else batch_pred
-    agg = [F.count(F.lit(1)).alias("n"), F.count(F.when(in_batch, 1)).alias("nb")]
-    agg.append(F.max(F.when(in_batch, F.col(cursor))).alias("hw") if cursor else F.lit(None).cast("timestamp_ntz").alias("hw"))
-    return {r.tenant: (r.n, r.nb, r.hw) for r in df.groupBy("tenant").agg(*agg).collect()}
+def _tenant_stats(df: DataFrame, cursor: str | None) -> dict[str, tuple[int, dt.datetime | None]]:
+    """Per tenant, in one job: its rows and their greatest cursor."""
+    hw = F.max(cursor) if cursor else F.lit(None).cast("timestamp_ntz")
+    return {r.tenant: (r.n, r.hw) for r in df.groupBy("tenant").agg(F.count(F.lit(1)).alias("n"), hw.alias("hw")).collect()}
 
 
 class StatusRows:
@@ -205,7 +204,7 @@ def load_full(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> tuple[
         rows = rows.unionByName(warehouse.read_landing(spec).where(~mine))
     landing.write(rows, partition_by=["tenant"])
     stats = _tenant_stats(warehouse.read_landing(spec).where(mine), None)
-    return {t: (nb, hw) for t, (n, nb, hw) in stats.items()}, {t: n for t, (n, nb, hw) in stats.items()}
+    return stats, {t: n for t, (n, _) in stats.items()}
 
 
 def load_append(
@@ -222,8 +221,7 @@ def load_append(
     # Counting by partition column reads only file footers; the batch's own stats read
     # just the partitions written now.
     landed = {r.tenant: r["count"] for r in rows.groupBy("tenant").count().collect()}
-    written = _tenant_stats(rows.where(_written_batches(ckpts)), spec.cursor)
-    return {t: (n, hw) for t, (n, nb, hw) in written.items()}, landed
+    return _tenant_stats(rows.where(_written_batches(ckpts)), spec.cursor), landed
 
 
 def load_merge(
@@ -236,7 +234,7 @@ def load_merge(
     stage = warehouse.stage(spec)
     stage.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
     staged = stage.read(_stage_read_schema(spec)).where(_written_batches(ckpts)).drop("batch")
-    extracted = {t: (nb, hw) for t, (n, nb, hw) in _tenant_stats(staged, spec.cursor).items()}
+    extracted = _tenant_stats(staged, spec.cursor)
     if extracted:
         landing = warehouse.landing(spec)
         buckets = landing.bucket_count(sum(n for n, _ in extracted.values()))
@@ -247,7 +245,7 @@ def load_merge(
         merged = upsert(current, staged.select(*current.columns), ["tenant", *spec.merge_keys], [spec.cursor])
         landing.upsert_buckets(merged, touched, buckets)
     mine = F.col("tenant").isin(list(spec.load_tenants))
-    landed = {t: n for t, (n, nb, hw) in _tenant_stats(warehouse.read_landing(spec).where(mine), None).items()}
+    landed = {t: n for t, (n, _) in _tenant_stats(warehouse.read_landing(spec).where(mine), None).items()}
     return extracted, landed
 
 
