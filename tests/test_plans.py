@@ -36,7 +36,8 @@ def test_facility_is_broadcast_and_hot_keys_are_not_windowed(spark, data_root):
     p = plan(analytics.measurement_enriched(spark, folder))
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
     s = plan(analytics.patient_measurement_sessions(spark, folder))
-    assert "date_trunc" in s.lower()  # windows are split by time bucket, not by patient alone
+    windows = [line for line in s.splitlines() if "Window [" in line]
+    assert windows and all("_bucket" in line for line in windows if "patient_id" in line and "_local_start" not in line)
 
 
 def test_enrichment_writes_before_returning(spark, data_root):
