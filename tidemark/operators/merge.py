@@ -46,6 +46,19 @@ def upsert(
     return kept.unionByName(latest.select(*target.columns))
 
 
+def replace_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the target rows whose key occurs in ``rows`` (keys unique there), insert the rest.
+
+    Keys compare null-safely: NULL is a key value of its own.
+    """
+    k = rows.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
+    cond = None
+    for c in keys:
+        eq = target[c].eqNullSafe(k[f"_k_{c}"])
+        cond = eq if cond is None else cond & eq
+    return target.join(k, cond, "left_anti").unionByName(rows.select(*target.columns))
+
+
 def upsert_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Like ``upsert`` but a batch row replaces the held row only when it is greater in ``order``."""
     both = target.unionByName(batch.select(*target.columns))

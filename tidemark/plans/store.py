@@ -115,6 +115,12 @@ class PartitionedTable:
         return reader.option("basePath", self.path).parquet(self.path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder the caller itself wrote earlier in the same run."""
+    fs, jpath, _ = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows to a Parquet table folder (the enrichment job's sink)."""
     df.write.mode(mode).parquet(path)
