@@ -194,3 +194,11 @@ def test_preview_takes_five_distinct_rows_of_the_table(spark, data_root):
     rows = [tuple(r) for r in preview_consolidated(spark, folder).collect()]
     assert len(rows) == min(5, len(table)) and len(set(rows)) == len(rows)
     assert all(r in table for r in rows)
+
+
+def test_delta_loads_keep_rows_deleted_at_the_source(spark, scratch):
+    for method in ("merge", "incremental"):
+        wh, sp = Warehouse(spark, f"{scratch}/{method}"), spec(method, consolidate=())
+        run(spark, wh, sp, [(U1, "a", "x", T0), (U2, "a", "y", T0)])
+        run(spark, wh, sp, [(U1, "a", "x2", T0 + dt.timedelta(days=1))])  # U2 deleted at the source
+        assert sorted(r.id for r in wh.read_landing(sp).collect()) == sorted([U1, U2] + ([U1] if method == "incremental" else []))
