@@ -197,8 +197,10 @@ FROM s GROUP BY tenant, patient_id, sn
 
 def patient_measurement_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each patient's measurements grouped into sessions split by gaps over 30 minutes."""
-    m = distinct_measurements(spark, source_dir, "tenant", "patient_id", "created_at").where(
-        F.col("created_at").isNotNull()
+    m = (
+        read_source(spark, source_dir, "measurement")
+        .where(F.col("created_at").isNotNull())
+        .select("id", "tenant", "patient_id", "created_at")
     )
     return sessions(m, ["tenant", "patient_id"], "created_at", "id", gap_seconds=30 * 60)
 
@@ -215,8 +217,10 @@ FROM g WHERE previous_id IS NOT NULL
 
 def patient_measure_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seconds between consecutive measurements of the same measure for each patient."""
-    m = distinct_measurements(spark, source_dir, "tenant", "patient_id", "measure_code", "created_at").where(
-        F.col("created_at").isNotNull()
+    m = (
+        read_source(spark, source_dir, "measurement")
+        .where(F.col("created_at").isNotNull())
+        .select("id", "tenant", "patient_id", "measure_code", "created_at")
     )
     p = previous_in_order(m, ["tenant", "patient_id", "measure_code"], "created_at", "id")
     return p.where(F.col("_prev_id").isNotNull()).select(

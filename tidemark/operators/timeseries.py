@@ -30,10 +30,13 @@ def previous_in_order(
 ) -> DataFrame:
     """Add ``_prev_ts`` and ``_prev_<tiebreak>``: the row just before each row in (ts, tiebreak) order.
 
-    The first row of each key gets NULLs. Rows must have a non-NULL ``ts``.
+    The first row of each key gets NULLs. Rows must have a non-NULL ``ts``; exact
+    copies count once. Rows are hash-partitioned once by (keys, time bucket) and
+    deduplicated there; the per-bucket carry is computed from that same partitioned
+    data and joined back by bucket.
     """
     keys = list(keys)
-    b = rows.withColumn("_bucket", _bucket(ts, unit))
+    b = rows.withColumn("_bucket", _bucket(ts, unit)).repartition(*keys, "_bucket").distinct()
     last = b.groupBy(*keys, "_bucket").agg(F.max(F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k"))).alias("_last"))
     over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
     carry = last.select(*keys, "_bucket", F.lag("_last").over(over_buckets).alias("_carry"))
@@ -54,34 +57,28 @@ def sessions(
     """Group rows into sessions split by gaps of more than ``gap_seconds``.
 
     Output: keys, session_start, session_end and ``measurements`` (count of rows).
-    Rows must be distinct and have a non-NULL ``ts``; equal times share a session.
+    Rows must have a non-NULL ``ts``; exact copies count once; equal times share a
+    session. One pass over the rows: they are hash-partitioned once by (keys, time
+    bucket), deduplicated and split into partial sessions inside each bucket; whether
+    a bucket's first partial session continues the previous bucket's last one is then
+    decided on the small table of partial sessions.
     """
     keys = list(keys)
-    b = rows.withColumn("_bucket", _bucket(ts, unit))
-    bucket_max = b.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_bmax"))
-    over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = bucket_max.select(*keys, "_bucket", F.lag("_bmax").over(over_buckets).alias("_carry_ts"))
+    gap_limit = F.lit(gap_seconds * 1_000_000)
+    b = rows.withColumn("_bucket", _bucket(ts, unit)).repartition(*keys, "_bucket").distinct()
     within = Window.partitionBy(*keys, "_bucket").orderBy(ts, count_col)
-    prev = F.coalesce(F.lag(ts).over(within), F.col("_carry_ts"))
-    gap = ntz_micros(ts) - ntz_micros(prev)
-    marked = b.join(carry, [*keys, "_bucket"], "left").withColumn(
-        "_is_start", prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000))
-    )
+    prev = F.lag(ts).over(within)
+    local_start = F.when(prev.isNull() | ((ntz_micros(ts) - ntz_micros(prev)) > gap_limit), F.col(ts))
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = marked.withColumn("_local_start", F.max(F.when(F.col("_is_start"), F.col(ts))).over(running))
-    # Partial sessions per bucket; rows before a bucket's first start continue an earlier session.
-    partial = local.groupBy(*keys, "_bucket", "_local_start").agg(
-        F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n")
-    )
-    # Within a bucket the continuation (NULL start) sorts first, so it sees only earlier buckets.
-    earlier = (
-        Window.partitionBy(*keys)
-        .orderBy("_bucket", F.col("_local_start").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    keyed = partial.withColumn(
-        "_session", F.coalesce(F.col("_local_start"), F.max("_local_start").over(earlier))
-    )
+    marked = b.withColumn("_start", local_start).withColumn("_local", F.max("_start").over(running))
+    partial = marked.groupBy(*keys, "_bucket", "_local").agg(F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy(*keys).orderBy("_bucket", "_local")
+    prev_end = F.lag("_end").over(order)
+    first_in_bucket = F.lag("_bucket").over(order).isNull() | (F.lag("_bucket").over(order) != F.col("_bucket"))
+    continues = first_in_bucket & prev_end.isNotNull() & ((ntz_micros("_local") - ntz_micros(prev_end)) <= gap_limit)
+    flagged = partial.withColumn("_new", ~F.coalesce(continues, F.lit(False)))
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keyed = flagged.withColumn("_session", F.max(F.when(F.col("_new"), F.col("_local"))).over(upto))
     return keyed.groupBy(*keys, F.col("_session").alias("session_start")).agg(
         F.max("_end").alias("session_end"), F.sum("_n").cast("long").alias("measurements")
     )
