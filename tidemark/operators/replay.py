@@ -10,7 +10,9 @@ visible and by C just before that round: it is taken when that C is NULL, or whe
 cursor is strictly greater. A row skipped there is skipped for good.
 
 The running C comes from a per-tenant, per-day aggregate (one row per tenant and day,
-bounded by the number of rounds), and one broadcast join brings it back to the rows.
+bounded by the number of rounds). One join brings it back to the rows; adaptive
+execution measures the aggregate when it is built and broadcasts it when small,
+without a separate counting pass.
 """
 
 from __future__ import annotations
@@ -21,11 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz_literal
-from tidemark.operators.extract import checked_small
-
-# Days in the replayed range times tenants; far above any real calendar.
-MAX_ROUND_ROWS = 5_000_000
-
 
 def first_round(visible_at: Column, start: dt.date) -> Column:
     """The first round (midnight) at which a row visible from ``visible_at`` is in the source.
@@ -53,7 +50,6 @@ def replay_extracted(
     )
     before = Window.partitionBy(*keys).orderBy("_round").rowsBetween(Window.unboundedPreceding, -1)
     daily = daily.select(*keys, "_round", F.max("_day_max").over(before).alias("_c_before"))
-    daily = checked_small(daily, MAX_ROUND_ROWS, "per-day replay checkpoints")
     joined = staged.join(daily, [*keys, "_round"], "left")
     taken = F.col("_in_range") & (
         F.col("_c_before").isNull() | (F.col(cursor).isNotNull() & (F.col(cursor) > F.col("_c_before")))
