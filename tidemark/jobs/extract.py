@@ -349,3 +349,58 @@ def source_freshness_lag(spark: SparkSession, source_dir: str) -> DataFrame:
             )
         )
     return out[0].unionByName(out[1])
+
+
+ORPHAN_CHECKPOINT_ROWS_SQL = """
+WITH selected(schema_name, table_name, tenant) AS (
+  SELECT s, t, unnest(tenants) FROM (VALUES
+    ('core', 'facility', ['north', 'lakeside', 'summit', 'harbor']),
+    ('core', 'physician', ['north', 'lakeside', 'summit', 'harbor']),
+    ('quality', 'measurement', ['north', 'lakeside', 'summit', 'harbor'])) v(s, t, tenants)
+)
+SELECT p.schema_name, p.table_name, p.tenant, p.last_processed_timestamp,
+       CASE
+         WHEN EXISTS (SELECT 1 FROM selected x WHERE x.schema_name = p.schema_name AND x.table_name = p.table_name)
+           THEN 'tenant not loaded'
+         WHEN EXISTS (SELECT 1 FROM selected x WHERE lower(x.schema_name) = lower(p.schema_name)
+                                                AND lower(x.table_name) = lower(p.table_name))
+           THEN 'case differs from a selected table'
+         ELSE 'table not selected'
+       END AS reason
+FROM processing_status p
+WHERE NOT EXISTS (SELECT 1 FROM selected x
+                  WHERE x.schema_name = p.schema_name AND x.table_name = p.table_name AND x.tenant = p.tenant)
+"""
+
+
+def orphan_checkpoint_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status rows no load will ever read, and why: a table not selected, a tenant not loaded, or a case mismatch.
+
+    Checkpoints match exactly, so such rows are silently ignored and their tables are
+    extracted in full; listing them catches a mistyped or stale status row before a
+    load re-extracts a whole table.
+    """
+    specs = clinic_specs(spark, source_dir)
+    keys = spark.createDataFrame(
+        [(s.schema, s.table, t) for s in specs for t in s.load_tenants] or [("", "", "")],
+        "schema_name string, table_name string, tenant string",
+    )
+    status = read_source(spark, source_dir, "processing_status")
+    orphans = status.join(F.broadcast(keys), ["schema_name", "table_name", "tenant"], "left_anti")
+    tables = keys.select("schema_name", "table_name").distinct()
+    exact = tables.select(F.col("schema_name").alias("_es"), F.col("table_name").alias("_et"), F.lit(True).alias("_exact"))
+    folded = tables.select(
+        F.lower("schema_name").alias("_fs"), F.lower("table_name").alias("_ft"), F.lit(True).alias("_folded")
+    ).distinct()
+    o = orphans.join(
+        F.broadcast(exact), (orphans["schema_name"] == exact["_es"]) & (orphans["table_name"] == exact["_et"]), "left"
+    )
+    o = o.join(
+        F.broadcast(folded), (F.lower(o["schema_name"]) == folded["_fs"]) & (F.lower(o["table_name"]) == folded["_ft"]), "left"
+    )
+    reason = (
+        F.when(F.col("_exact"), "tenant not loaded")
+        .when(F.col("_folded"), "case differs from a selected table")
+        .otherwise("table not selected")
+    )
+    return o.select("schema_name", "table_name", "tenant", ex.STATUS_TS, reason.alias("reason"))
