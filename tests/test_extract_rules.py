@@ -99,3 +99,8 @@ def test_filter_reaches_the_scan(spark, scratch):
     src = spark.read.parquet(path)
     plan = ex.extract_updated(src, {"a": C})._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(updated_at" in plan
+
+
+def test_view_rejects_names_that_are_not_identifiers(spark):
+    with pytest.raises(ValueError, match="plain identifier"):
+        ex.publish_extract_view(spark, "src", "status", "core'; DROP", "t", "created_at", ["id"])

@@ -15,6 +15,7 @@ join against the status table would not.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import array_to_json, clamp_date, ntz_literal
 
+_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 STATUS_KEY = ["schema_name", "table_name", "tenant"]
 STATUS_TS = "last_processed_timestamp"
 # Upper bound on status rows of one table that may be broadcast to every task.
@@ -212,6 +214,9 @@ def publish_extract_view(
     returns the delta for the new checkpoints. Returns the view name.
     """
     name = f"{schema}_{table}_vw"
+    for ident in (schema, table, source_view, status_view, *columns):
+        if not _IDENT.match(ident):
+            raise ValueError(f"not a plain identifier: {ident!r}")
 
     def expr(c: str) -> str:
         if c in json_columns:
