@@ -115,6 +115,10 @@ def advance_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.advance_checkpoint(read_source(spark, source_dir, "processing_status"), updates)
 
 
+# Read once against the given status table, the view returns exactly the measurement delta.
+PUBLISH_EXTRACT_VIEW_SQL = EXTRACT_MEASUREMENT_DELTA_SQL
+
+
 def publish_extract_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the measurement extract view and read it once against the given status table."""
     src_view, status_view = "clinic_quality_measurement_source", "clinic_processing_status"
