@@ -202,3 +202,10 @@ def test_delta_loads_keep_rows_deleted_at_the_source(spark, scratch):
         run(spark, wh, sp, [(U1, "a", "x", T0), (U2, "a", "y", T0)])
         run(spark, wh, sp, [(U1, "a", "x2", T0 + dt.timedelta(days=1))])  # U2 deleted at the source
         assert sorted(r.id for r in wh.read_landing(sp).collect()) == sorted([U1, U2] + ([U1] if method == "incremental" else []))
+
+
+def test_union_rejects_tenants_with_other_schemas(spark):
+    a = source(spark, [(U1, "a", "x", T0)])
+    b = spark.createDataFrame([(U1, "b", 1, T0)], "id string, tenant string, v int, updated_at timestamp_ntz")
+    with pytest.raises(ValueError, match="differ in columns or types"):
+        union_tenants([a, b], ["id"])

@@ -25,6 +25,10 @@ def union_tenants(frames: Sequence[DataFrame], uuid_columns: Sequence[str]) -> D
     if not frames:
         raise ValueError("nothing to consolidate")
     converted = [binary_uuids(f.drop("tenant"), uuid_columns) for f in frames]
+    first = {f.name: f.dataType for f in converted[0].schema.fields}
+    for other in converted[1:]:
+        if {f.name: f.dataType for f in other.schema.fields} != first:
+            raise ValueError("tenants' landing tables differ in columns or types; convert them to landing types first")
     result = converted[0]
     for f in converted[1:]:
         result = result.unionByName(f)
