@@ -83,29 +83,8 @@ def attach_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.attach_checkpoint(rows, read_source(spark, source_dir, "processing_status"), *MEASUREMENT)
 
 
-ADVANCE_CHECKPOINT_SQL = """
-WITH loads AS (
-  SELECT 'core' AS schema_name, 'physician' AS table_name, tenant, max(updated_at) AS new_ts
-  FROM (""" + EXTRACT_PHYSICIAN_DELTA_SQL + """) d
-  WHERE tenant IN ('north', 'lakeside', 'summit', 'harbor') GROUP BY tenant
-  UNION ALL
-  SELECT 'quality', 'measurement', tenant, max(created_at)
-  FROM (""" + EXTRACT_MEASUREMENT_DELTA_SQL + """) d
-  WHERE tenant IN ('north', 'lakeside', 'summit', 'harbor') GROUP BY tenant
-)
-SELECT coalesce(s.schema_name, l.schema_name) AS schema_name,
-       coalesce(s.table_name, l.table_name) AS table_name,
-       coalesce(s.tenant, l.tenant) AS tenant,
-       greatest(s.last_processed_timestamp, l.new_ts) AS last_processed_timestamp
-FROM processing_status s
-FULL OUTER JOIN loads l
-  ON s.schema_name = l.schema_name AND s.table_name = l.table_name AND s.tenant = l.tenant
-WHERE s.schema_name IS NOT NULL OR l.new_ts IS NOT NULL
-"""
-
-
-def advance_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The status table after one physician and one measurement load of every load tenant."""
+def planned_checkpoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status table one physician and one measurement load of every load tenant would leave, without loading."""
     specs = clinic_specs(spark, source_dir)
     phys = spec_for(specs, *PHYSICIAN)
     meas = spec_for(specs, *MEASUREMENT)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import ntz_literal
+from tidemark.jobs import extract as ex_jobs
 from tidemark.jobs.extract import MEASUREMENT, PHYSICIAN
 from tidemark.jobs.metadata import SOURCE_DATABASE, clinic_specs
 from tidemark.operators import extract as ex
@@ -136,6 +137,38 @@ def refresh_consolidated_two_rounds(spark: SparkSession, source_dir: str) -> Dat
     return warehouse.consolidated(spec).read()
 
 
+ADVANCE_CHECKPOINT_SQL = """
+WITH loads AS (
+  SELECT 'core' AS schema_name, 'physician' AS table_name, tenant, max(updated_at) AS new_ts
+  FROM (""" + ex_jobs.EXTRACT_PHYSICIAN_DELTA_SQL + """) d
+  WHERE tenant IN ('north', 'lakeside', 'summit', 'harbor') GROUP BY tenant
+  UNION ALL
+  SELECT 'quality', 'measurement', tenant, max(created_at)
+  FROM (""" + ex_jobs.EXTRACT_MEASUREMENT_DELTA_SQL + """) d
+  WHERE tenant IN ('north', 'lakeside', 'summit', 'harbor') GROUP BY tenant
+)
+SELECT coalesce(s.schema_name, l.schema_name) AS schema_name,
+       coalesce(s.table_name, l.table_name) AS table_name,
+       coalesce(s.tenant, l.tenant) AS tenant,
+       greatest(s.last_processed_timestamp, l.new_ts) AS last_processed_timestamp
+FROM processing_status s
+FULL OUTER JOIN loads l
+  ON s.schema_name = l.schema_name AND s.table_name = l.table_name AND s.tenant = l.tenant
+WHERE s.schema_name IS NOT NULL OR l.new_ts IS NOT NULL
+"""
+
+
+def advance_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status table after one physician and one measurement load of every load tenant.
+
+    The loads run for real: each table's status rows are written only after its data,
+    and the result is the status table read back from storage.
+    """
+    specs = [with_tenants(spec_for(clinic_specs(spark, source_dir), *t), consolidate_tenants=[]) for t in (PHYSICIAN, MEASUREMENT)]
+    warehouse, _ = _run(spark, source_dir, specs)
+    return warehouse.status.read()
+
+
 def reconcile_measurement_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per tenant: source rows, rows landed by the incremental load, and why the rest was skipped."""
     spec = with_tenants(spec_for(clinic_specs(spark, source_dir), *MEASUREMENT), consolidate_tenants=[])
