@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import find_benchmark_passages
 from tidemark.llm.language import identify_language, learn_profiles
+from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_documents
@@ -87,6 +88,13 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, source_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its license notices, and the licenses they name."""
+    found = scan_licenses(_table(spark, source_dir, "documents"))
+    names = F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["license"])))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_join(names, ",").alias("licenses"), "notices")
+
+
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that leaves a third of the documents out to test on."""
     documents = _table(spark, source_dir, "documents")
