@@ -17,6 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import stored
 from tidemark.session import run_folder
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -69,25 +70,22 @@ def find_benchmark_passages(
     NULL and wordless texts have no words and no hits; a NULL item id is left out of ``items``.
     Repeated rows are kept, each with its own result. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    folder = run_folder(spark, "decontamination")
+    folder = run_folder(documents.sparkSession, "decontamination")
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = texts.select("*", F.coalesce("doc_id", F.lit(-(2**63))).alias("row_id"), F.xxhash64("text").alias("row_key"))
     row = ["row_id", "row_key"]
 
-    benchmark_windows(benchmark.select("item_id", "text"), window).write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
+    windows = stored(benchmark_windows(benchmark.select("item_id", "text"), window), f"{folder}/windows")
     terms = windows.select(F.explode("words").alias("term")).distinct()
     postings = texts.select(*row, F.posexplode(word_list("text")).alias("position", "term"))
-    postings.join(_small(terms, F.length("term") + 40), "term").write.parquet(f"{folder}/postings")
-    postings = spark.read.parquet(f"{folder}/postings")
+    postings = stored(postings.join(_small(terms, F.length("term") + 40), "term"), f"{folder}/postings")
 
     frequency = postings.groupBy("term").agg(F.count("*").alias("n"))
     rarest = Window.partitionBy("window_id").orderBy("n", "place")
     placed = windows.select("window_id", F.size("words").alias("size"), F.posexplode("words").alias("place", "term")).join(frequency, "term", "left")
     ranked = placed.withColumn("rank", F.row_number().over(rarest)).withColumn("least", F.min(F.coalesce("n", F.lit(0))).over(Window.partitionBy("window_id")))
-    ranked.where((F.col("least") > 0) & (F.col("rank") <= 2)).select("window_id", "size", "place", "term", "rank").write.parquet(f"{folder}/anchors")
-    anchors = _small(spark.read.parquet(f"{folder}/anchors"), F.length("term") + 120)
+    ranked = ranked.where((F.col("least") > 0) & (F.col("rank") <= 2)).select("window_id", "size", "place", "term", "rank")
+    anchors = _small(stored(ranked, f"{folder}/anchors"), F.length("term") + 120)
 
     shifted = postings.join(anchors, "term").select(*row, "window_id", "size", "rank", (F.col("position") - F.col("place")).alias("start"))
     first = shifted.where(F.col("rank") == 1).drop("rank").distinct()

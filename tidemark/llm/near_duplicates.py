@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import stored
 from tidemark.llm.words import RangeHash, mix, pieces, words
 from tidemark.operators.components import connected_components
 from tidemark.session import run_folder
@@ -160,13 +161,13 @@ def _links(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, m
     return likely.mapInArrow(_confirm(percent), "a long, b long")
 
 
-def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+def _apart(members: DataFrame, components: DataFrame, folder: str) -> DataFrame:
     """Members of buckets that still hold several components, with their bucket's largest one as ``main``."""
     labelled = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     groups = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = groups.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"), F.sum("n").alias("size"))
     largest = largest.where(F.col("parts") > 1).select("band", F.col("top.component").alias("main"), "size", (F.col("size") - F.col("top.n")).alias("strays"))
-    return labelled.drop("size").join(largest, "band")
+    return labelled.drop("size").join(stored(largest, f"{folder}/open"), "band")
 
 
 def _cells(open_: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def _cells(open_: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
     keep = [F.col(c) for c in ("band", "rep", "component")]
     strays = open_.where(F.col("component") != F.col("main")).select(*keep, F.lit(True).alias("stray"), own("strays").alias("i"), others("size").alias("j"))
     members = open_.select(*keep, F.lit(False).alias("stray"), own("size").alias("j"), others("strays").alias("i"))
-    rows = strays.unionByName(members).join(signed.drop("n_shingles"), "rep").join(sets, "rep")
+    rows = strays.unionByName(members).join(signed, "rep").join(sets, "rep")
     return rows.groupBy("band", "i", "j").agg(F.collect_list(F.struct("rep", "component", "stray", "signature", "shingles")).alias("docs"))
 
 
@@ -235,31 +236,26 @@ def near_duplicate_groups(
     links are shared. A row with a NULL id gets a NULL component and is kept. Other columns
     are ignored, whatever their names.
     """
-    spark = documents.sparkSession
-    folder = run_folder(spark, "near-duplicates")
+    folder = run_folder(documents.sparkSession, "near-duplicates")
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    texts.mapInArrow(_sketch("doc_id", "text", shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, signature binary").write.parquet(f"{folder}/sketch")
-    sketch = spark.read.parquet(f"{folder}/sketch")
+    sketch = texts.mapInArrow(_sketch("doc_id", "text", shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
+    sketch = stored(sketch, f"{folder}/sketch")
 
     filled = sketch.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"))
+    classes = stored(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep")), f"{folder}/classes")
     classed = filled.join(classes, ["set_a", "set_b"])
-    classed.where(F.col("doc_id") == F.col("rep")).select("rep", "n_shingles", "signature").write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
+    signed = stored(classed.where(F.col("doc_id") == F.col("rep")).select("rep", "signature"), f"{folder}/signed")
 
-    bands = signed.select("rep", "n_shingles", F.explode(_bands()).alias("band"))
+    bands = signed.select("rep", F.explode(_bands()).alias("band"))
     buckets = bands.groupBy("band").agg(F.min("rep").alias("hub"), F.count("*").alias("size")).where(F.col("size") > 1)
-    bands.join(buckets, "band").write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    texts.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").select(F.col("doc_id").alias("rep"), "text").mapInArrow(
-        _sets(shingle_words), "rep long, shingles binary"
-    ).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    members = stored(bands.join(stored(buckets, f"{folder}/buckets"), "band"), f"{folder}/members")
+    candidates = texts.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id").select(F.col("doc_id").alias("rep"), "text")
+    sets = stored(candidates.mapInArrow(_sets(shingle_words), "rep long, shingles binary"), f"{folder}/sets")
 
     repeated = classed.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where(F.col("a") < F.col("b")).select("a", "b")
     to_hub = members.where(F.col("rep") != F.col("hub")).select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
     links = _links(to_hub, signed, sets, percent, miss_probability).unionByName(repeated).checkpoint()
-    apart = _apart(members.where(F.col("size") > 2), connected_components(links, "a", "b"))
+    apart = _apart(members.where(F.col("size") > 2), connected_components(links, "a", "b"), folder)
     links = links.unionByName(_cells(apart, signed, sets).mapInArrow(_cell_links(percent, miss_probability), "a long, b long"))
     components = connected_components(links, "a", "b")
 

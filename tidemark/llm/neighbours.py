@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import stored
 from tidemark.session import run_folder
 
 BITS, SUBSTRINGS = 64, 8
@@ -129,9 +130,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_column: str
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), x.alias("vector")).where(F.col("vec_id").isNotNull() & finite)
     rows = rows.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("query", is_query)
-    path = f"{run_folder(spark, 'neighbours')}/vectors"
-    rows.write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = stored(rows, f"{run_folder(spark, 'neighbours')}/vectors")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v))
     sizes = rows.groupBy(F.size("vector").alias("dimensions")).agg(F.count("*").alias("n"), F.count_if("query").alias("queries"), F.max(length).alias("longest"))
     usual = sizes.orderBy(F.desc("n"), "dimensions").first()

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import stored
 from tidemark.session import run_folder
 
 #: Pieces that are packed together; more would save less than one sequence in a thousand.
@@ -154,8 +155,7 @@ def pack_documents(
     table = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     row = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    texts.mapInArrow(_tokenize(table, capacity.tokens, end_token), row).write.parquet(f"{folder}/pieces")
-    pieces = spark.read.parquet(f"{folder}/pieces")
+    pieces = stored(texts.mapInArrow(_tokenize(table, capacity.tokens, end_token), row), f"{folder}/pieces")
 
     alone = (F.col("length") == capacity.tokens) if capacity.attention is None else F.lit(False)
     full = pieces.where(alone).withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))

@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import stored
 from tidemark.llm.words import RangeHash, pieces, words
 from tidemark.session import run_folder
 
@@ -161,32 +162,27 @@ def remove_repeated_passages(
     row with a NULL id neither loses words nor takes them from others. Other columns are
     ignored, whatever their names.
     """
-    spark = documents.sparkSession
-    folder = run_folder(spark, "repeated-passages")
+    folder = run_folder(documents.sparkSession, "repeated-passages")
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = texts.withColumn("row_key", F.xxhash64("text"))
     row = "doc_id long, row_key long"
-    texts.mapInArrow(
-        _profile(window, prefix), f"{row}, n_words long, kept_sha256 string, runs array<struct<start int, last int, prefix long, path long>>"
-    ).write.parquet(f"{folder}/profile")
-    profile = spark.read.parquet(f"{folder}/profile")
+    kinds = f"{row}, n_words long, kept_sha256 string, runs array<struct<start int, last int, prefix long, path long>>"
+    profile = stored(texts.mapInArrow(_profile(window, prefix), kinds), f"{folder}/profile")
 
     every = profile.where(F.col("doc_id").isNotNull()).select("doc_id", "row_key", F.inline("runs"))
-    shared = every.groupBy("prefix").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("path") != F.max("path")).alias("branches")
-    ).where(F.col("low") < F.col("high")).select("prefix", "branches")
-    every.join(shared, "prefix").write.parquet(f"{folder}/shared")
-    runs_ = spark.read.parquet(f"{folder}/shared")
-    runs_ = runs_.join(runs_.groupBy("prefix", "path").agg(F.min("doc_id").alias("source")), ["prefix", "path"])
+    prefixes = every.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("path") != F.max("path")).alias("branches"))
+    shared = stored(prefixes.where(F.col("low") < F.col("high")).select("prefix", "branches"), f"{folder}/prefixes")
+    runs_ = stored(every.join(shared, "prefix"), f"{folder}/runs")
+    runs_ = runs_.join(stored(runs_.groupBy("prefix", "path").agg(F.min("doc_id").alias("source")), f"{folder}/paths"), ["prefix", "path"])
     whole = runs_.where(F.col("doc_id") > F.col("source"))
     apart = _per_document(runs_.where(F.col("branches") & (F.col("doc_id") == F.col("source"))))
-    texts.join(apart, ["doc_id", "row_key"]).mapInArrow(_windows(window), f"{row}, start int, path long, prefix long").write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
-    nodes = windows.groupBy("prefix", "path").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high")).where(F.col("source") < F.col("high"))
-    single = windows.join(nodes, ["prefix", "path"]).where(F.col("doc_id") > F.col("source")).withColumn("last", F.col("start"))
+    single = texts.join(apart, ["doc_id", "row_key"]).mapInArrow(_windows(window), f"{row}, start int, path long, prefix long")
+    single = stored(single, f"{folder}/windows")
+    nodes = single.groupBy("prefix", "path").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high"))
+    nodes = stored(nodes.where(F.col("source") < F.col("high")), f"{folder}/nodes")
+    single = single.join(nodes, ["prefix", "path"]).where(F.col("doc_id") > F.col("source")).withColumn("last", F.col("start"))
     columns = ["doc_id", "row_key", "start", "last"]
-    _per_document(whole.select(columns).unionByName(single.select(columns))).write.parquet(f"{folder}/spans")
-    spans = spark.read.parquet(f"{folder}/spans")
+    spans = stored(_per_document(whole.select(columns).unionByName(single.select(columns))), f"{folder}/spans")
     changed = texts.join(spans, ["doc_id", "row_key"]).mapInArrow(
         _remove(window), "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
     )
