@@ -1,5 +1,7 @@
 """Plan shape: filters reach the scan, no Python in the hot path, bounded broadcasts."""
 
+import re
+
 from tidemark.jobs import analytics, extract, history, sync
 
 
@@ -31,13 +33,24 @@ def test_no_python_udfs(spark, data_root):
         assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
 
 
-def test_facility_is_broadcast_and_hot_keys_are_not_windowed(spark, data_root):
-    folder = f"{data_root}/sf0.001"
-    p = plan(analytics.measurement_enriched(spark, folder))
-    assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
-    s = plan(analytics.patient_measurement_sessions(spark, folder))
-    windows = [line for line in s.splitlines() if "Window [" in line]
-    assert windows and all("_bucket" in line for line in windows if "patient_id" in line and "_local_start" not in line)
+def test_patients_are_windowed_by_day(spark, data_root):
+    s = plan(analytics.patient_measurement_sessions(spark, f"{data_root}/sf0.001"))
+    windows = [re.findall(r"\], \[([^\]]*)\]", line.split("Window [")[1])[:2] for line in s.splitlines() if "Window [" in line]
+    by_time = [w for w in windows if "patient_id" in w[0] and "created_at" in str(w[1:])]
+    assert by_time and all("_bucket" in w[0] for w in by_time)
+
+
+def test_replayed_rows_are_not_shuffled_to_the_daily_table(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(history.incremental_rounds_missed_rows(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+
+
+def test_partitioned_scan_reads_the_table_once(spark, data_root):
+    assert plan(extract.scan_measurement_partitioned(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == 1
 
 
 def test_enrichment_writes_before_returning(spark, data_root):

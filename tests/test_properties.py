@@ -54,9 +54,9 @@ def test_union_does_not_depend_on_tenant_order(spark, vs):
 
 
 def test_catalog_table_round_trip(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS trg_test")
+    spark.sql("CREATE DATABASE IF NOT EXISTS tidemark_test")
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int")
-    save_catalog_table(df, "trg_test", "rows", mode="overwrite")
-    save_catalog_table(df.select("n", "k"), "trg_test", "rows", mode="append")  # append matches by name
-    got = sorted(map(tuple, scan_table(spark, "trg_test", "rows").collect()))
+    save_catalog_table(df, "tidemark_test", "rows", mode="overwrite")
+    save_catalog_table(df.select("n", "k"), "tidemark_test", "rows", mode="append")  # append matches by name
+    got = sorted(map(tuple, scan_table(spark, "tidemark_test", "rows").collect()))
     assert got == [("a", 1), ("a", 1), ("b", 2), ("b", 2)]

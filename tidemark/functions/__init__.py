@@ -3,7 +3,6 @@
 from tidemark.functions.columns import (
     array_to_json,
     clamp_date,
-    landing_text,
     micros_to_ntz,
     ntz_as_utc_instant,
     ntz_literal,
@@ -16,7 +15,6 @@ from tidemark.functions.columns import (
 __all__ = [
     "array_to_json",
     "clamp_date",
-    "landing_text",
     "micros_to_ntz",
     "ntz_as_utc_instant",
     "ntz_literal",

@@ -90,11 +90,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.floor(diff / F.lit(1_000_000)).cast("long")
 
 
-def landing_text(c: Column | str) -> Column:
-    """Text form of a scalar: integers as digits, booleans as true/false, dates as YYYY-MM-DD."""
-    return _col(c).cast("string")
-
-
 def ntz_literal(value: dt.datetime | str | None) -> Column:
     """A ``timestamp_ntz`` literal that the optimizer folds and pushes to the scan."""
     if value is None:

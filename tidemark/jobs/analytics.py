@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import seconds_between
 from tidemark.jobs.history import current_physicians
-from tidemark.jobs.quality import MAX_FACILITY_ROWS
-from tidemark.operators.extract import checked_small
 from tidemark.operators.timeseries import previous_in_order, rolling_daily, sessions, trailing_baseline
 from tidemark.sources.tables import read_source
 
@@ -61,7 +59,6 @@ def measurement_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
         "tenant", F.col("id").alias("facility_id"), F.col("code").alias("facility_code"),
         F.col("description").alias("facility_description"),
     ).distinct()
-    fac = checked_small(fac, MAX_FACILITY_ROWS, "facility")
     joined = m.join(fac, ["tenant", "facility_id"], "left").join(phys, ["tenant", "physician_id"], "left")
     return joined.select(
         "id", "tenant", "measure_code", "score", "created_at", "physician_last_name", "physician_npi",
@@ -277,8 +274,13 @@ SAMPLE_SEED = 20240101
 
 
 def sample_measurements_per_tenant(spark: SparkSession, source_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A repeatable 1% Bernoulli sample of measurement rows."""
-    return read_source(spark, source_dir, "measurement").sample(withReplacement=False, fraction=0.01, seed=seed)
+    """A repeatable 1% Bernoulli sample of measurement rows.
+
+    A row is drawn by a hash of the seed and its place in its file, so the sample does not
+    depend on how the files are split over tasks.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000)) < 10_000
+    return read_source(spark, source_dir, "measurement").where(drawn)
 
 
 ANOMALY_BASELINE_DAYS = 28

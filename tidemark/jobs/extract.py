@@ -10,7 +10,9 @@ from tidemark.jobs.metadata import clinic_specs
 from tidemark.operators import extract as ex
 from tidemark.operators.conform import apply_mapping, conform_types
 from tidemark.plans.catalog import column_specs, spec_for
-from tidemark.sources.tables import even_bounds, read_source, scan_id_ranges
+from tidemark.plans.sync import Warehouse, stage_batch
+from tidemark.session import run_folder
+from tidemark.sources.tables import read_source
 
 PHYSICIAN = ("core", "physician")
 MEASUREMENT = ("quality", "measurement")
@@ -83,17 +85,6 @@ def attach_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.attach_checkpoint(rows, read_source(spark, source_dir, "processing_status"), *MEASUREMENT)
 
 
-def planned_checkpoints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The status table one physician and one measurement load of every load tenant would leave, without loading."""
-    specs = clinic_specs(spark, source_dir)
-    phys = spec_for(specs, *PHYSICIAN)
-    meas = spec_for(specs, *MEASUREMENT)
-    updates = ex.batch_high_water(
-        physician_delta(spark, source_dir, phys.load_tenants), "updated_at", *PHYSICIAN
-    ).unionByName(ex.batch_high_water(measurement_delta(spark, source_dir, meas.load_tenants), "created_at", *MEASUREMENT))
-    return ex.advance_checkpoint(read_source(spark, source_dir, "processing_status"), updates)
-
-
 # Read once against the given status table, the view returns exactly the measurement delta.
 PUBLISH_EXTRACT_VIEW_SQL = EXTRACT_MEASUREMENT_DELTA_SQL
 
@@ -125,11 +116,7 @@ SCAN_MEASUREMENT_PARTITIONED_SQL = "SELECT * FROM measurement"
 
 def scan_measurement_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """The measurement source read as parallel ranges of id, with its declared types."""
-    source = read_source(spark, source_dir, "measurement")
-    low, high = source.agg(F.min("id"), F.max("id")).first()
-    ranges = max(2, spark.sparkContext.defaultParallelism)
-    bounds = even_bounds(low, high, ranges) if low is not None else []
-    return scan_id_ranges(source, "id", bounds)
+    return read_source(spark, source_dir, "measurement").repartitionByRange("id")
 
 
 METRICS_TO_JSON_SQL = "SELECT id, CAST(to_json(metrics) AS VARCHAR) AS metrics_json FROM measurement"
@@ -237,9 +224,10 @@ FROM (""" + EXTRACT_PHYSICIAN_DELTA_SQL + """) d
 
 
 def stage_physician_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stage table of a physician merge load: the extracted batch in landing types."""
-    cols = _catalog_columns(spark, source_dir, *PHYSICIAN)
-    return conform_types(physician_delta(spark, source_dir), cols)
+    """The stage table of a physician merge load: the extracted batch in landing types, written and read back."""
+    spec = spec_for(clinic_specs(spark, source_dir), *PHYSICIAN)
+    batch = conform_types(physician_delta(spark, source_dir), spec.columns)
+    return stage_batch(Warehouse(spark, run_folder(spark, "stage")), spec, batch)
 
 
 LATE_ROWS_BEHIND_CHECKPOINT_SQL = """

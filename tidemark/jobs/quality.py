@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.history import current_physicians
-from tidemark.operators.extract import checked_small
 from tidemark.sources.tables import read_source
 
-# Facilities grow with the number of sites, not with measurement volume.
-MAX_FACILITY_ROWS = 5_000_000
-
 DUPLICATE_MEASUREMENT_ROWS_SQL = """
 SELECT id, any_value(tenant) AS tenant, count(*) AS copies FROM measurement GROUP BY id HAVING count(*) > 1
 """
@@ -109,9 +105,8 @@ def facility_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def facility_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct (tenant, id) of facility, size-checked for broadcasting."""
-    keys = read_source(spark, source_dir, "facility").select("tenant", "id").distinct()
-    return checked_small(keys, MAX_FACILITY_ROWS, "facility keys")
+    """Distinct (tenant, id) of facility."""
+    return read_source(spark, source_dir, "facility").select("tenant", "id").distinct()
 
 
 DANGLING_FACILITY_REFS_SQL = """

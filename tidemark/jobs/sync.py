@@ -17,7 +17,7 @@ from tidemark.plans.enrichment import enriched, run_enrichment
 from tidemark.plans.catalog import TableSpec, spec_for
 from tidemark.plans.sync import SyncInterrupted, Warehouse, sync_tables, with_tenants
 from tidemark.session import run_folder
-from tidemark.sources.tables import STATUS_SCHEMA, read_source
+from tidemark.sources.tables import STATUS_SCHEMA, read_checked, read_source
 
 FACILITY = ("core", "facility")
 
@@ -25,7 +25,7 @@ FACILITY = ("core", "facility")
 def _sources(spark: SparkSession, source_dir: str, specs: list[TableSpec], received_before: dt.datetime | None = None):
     out = {}
     for s in specs:
-        df = read_source(spark, source_dir, s.table)
+        df = read_checked(spark, source_dir, s.table)
         if received_before is not None and "received_at" in df.columns:
             df = df.where(F.col("received_at") < ntz_literal(received_before))
         out[(s.schema, s.table)] = df
@@ -133,7 +133,7 @@ def refresh_consolidated_two_rounds(spark: SparkSession, source_dir: str) -> Dat
     spec = with_tenants(spec_for(clinic_specs(spark, source_dir), *MEASUREMENT), ["north", "summit"], ["north", "summit"])
     empty = spark.createDataFrame([], STATUS_SCHEMA)
     warehouse, _ = _run(spark, source_dir, [spec], initial_status=empty, received_before=ROUND_ONE_CUT)
-    _run(spark, source_dir, [spec], warehouse)
+    _run(spark, source_dir, [spec], warehouse, initial_status=empty)
     return warehouse.consolidated(spec).read()
 
 
@@ -166,7 +166,7 @@ def advance_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     specs = [with_tenants(spec_for(clinic_specs(spark, source_dir), *t), consolidate_tenants=[]) for t in (PHYSICIAN, MEASUREMENT)]
     warehouse, _ = _run(spark, source_dir, specs)
-    return warehouse.status.read()
+    return warehouse.read_status(read_source(spark, source_dir, "processing_status"))
 
 
 def reconcile_measurement_landing(spark: SparkSession, source_dir: str) -> DataFrame:

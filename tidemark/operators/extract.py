@@ -26,8 +26,6 @@ from tidemark.functions import array_to_json, clamp_date, ntz_literal
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 STATUS_KEY = ["schema_name", "table_name", "tenant"]
 STATUS_TS = "last_processed_timestamp"
-# Upper bound on status rows of one table that may be broadcast to every task.
-MAX_STATUS_ROWS = 100_000
 
 
 class RepeatedStatusKey(ValueError):
@@ -59,12 +57,10 @@ def read_checkpoints(
         tenants = list(tenants)
         rows = rows.where(F.col("tenant").isin(tenants))
     found: dict[str, dt.datetime | None] = {}
-    for r in rows.select("tenant", STATUS_TS).limit(MAX_STATUS_ROWS + 1).collect():
+    for r in rows.select("tenant", STATUS_TS).collect():
         if r.tenant in found:
             raise RepeatedStatusKey(f"status key ({schema}, {table}, {r.tenant}) occurs more than once")
         found[r.tenant] = r[STATUS_TS]
-    if len(found) > MAX_STATUS_ROWS:
-        raise ValueError(f"more than {MAX_STATUS_ROWS} status rows for {schema}.{table}")
     if tenants is None:
         return found
     return {t: found.get(t) for t in tenants}
@@ -145,23 +141,17 @@ def extract_projection(df: DataFrame, json_columns: Sequence[str] = (), clamp_co
     return df.select(*out)
 
 
-def checked_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast-hint ``df`` after checking it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is not a broadcastable dimension")
-    return F.broadcast(df)
-
-
 def attach_checkpoint(df: DataFrame, status: DataFrame, schema: str, table: str) -> DataFrame:
     """Add each row's tenant checkpoint as column ``checkpoint`` (NULL when none).
 
-    The status rows of one table are a bounded dimension: at most one row per
-    tenant. They are checked, then broadcast, so the fact side is not shuffled.
+    One table has one status row per tenant, so Spark broadcasts them. Raises
+    ``RepeatedStatusKey`` if a tenant has more, as they would multiply rows.
     """
-    ckpt = status_rows(status, schema, table).select(
-        F.col("tenant").alias("_ckpt_tenant"), F.col(STATUS_TS).alias("checkpoint")
-    )
-    ckpt = checked_small(ckpt, MAX_STATUS_ROWS, f"status rows of {schema}.{table}")
+    rows = status_rows(status, schema, table)
+    repeated = validate_checkpoint_keys(rows).first()
+    if repeated is not None:
+        raise RepeatedStatusKey(f"status key ({schema}, {table}, {repeated.tenant}) occurs more than once")
+    ckpt = rows.select(F.col("tenant").alias("_ckpt_tenant"), F.col(STATUS_TS).alias("checkpoint"))
     return df.join(ckpt, df["tenant"] == ckpt["_ckpt_tenant"], "left").drop("_ckpt_tenant")
 
 

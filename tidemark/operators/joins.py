@@ -1,29 +1,12 @@
-"""Joins against dimensions whose size is checked before they are broadcast."""
+"""Joins that add the columns of one table to another."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast to every task only below this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_join_dimension(fact: DataFrame, dim: DataFrame, on: Column | list[str], how: str = "inner") -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it is proven small.
-
-    Above the limit the join is left to the planner (a shuffled sort-merge join,
-    with adaptive execution splitting skewed partitions).
-    """
-    return fact.join(F.broadcast(dim) if is_small(dim) else dim, on, how)
-
 
 def enrich_join(
     left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str], how: str = "inner"
@@ -32,7 +15,8 @@ def enrich_join(
 
     Keys are required. Equal keys match exactly; NULL keys match nothing. The right
     key columns are dropped from the result, so each side's other columns keep their
-    names (they must not clash).
+    names (they must not clash). Spark broadcasts the smaller side by its size in bytes
+    and otherwise splits skewed keys.
     """
     if not left_keys or len(left_keys) != len(right_keys):
         raise ValueError("enrichment needs the same number of left and right keys")
@@ -44,5 +28,5 @@ def enrich_join(
     for i, k in enumerate(left_keys):
         eq = left[k] == renamed[f"_rk{i}"]
         cond = eq if cond is None else cond & eq
-    joined = checked_join_dimension(left, renamed, cond, how)
+    joined = left.join(renamed, cond, how)
     return joined.drop(*[f"_rk{i}" for i in range(len(right_keys))])

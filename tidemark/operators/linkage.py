@@ -1,12 +1,9 @@
-"""Record linkage by shared keys, clustered with label propagation.
+"""Record linkage by shared keys.
 
 Records that share any linking key belong to the same entity, and so do records
-connected through a chain of shared keys. Instead of emitting pairs (which grows
-with the square of a key's group), every round folds each key's group to its
-smallest label and hands that label back to the group's records; labels settle
-on the smallest record label of each connected cluster. Each round is two
-aggregations and joins, and lineage is cut between rounds with ``checkpoint()``
-so long chains do not grow the plan.
+connected through a chain of shared keys. A key's records are not paired with each
+other: each is linked to the smallest one, so a key brings as many links as it has
+records. The entities are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -16,30 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 30
+from tidemark.operators.components import connected_components
 
 
-def connected_labels(records: DataFrame, record_id: str, key_columns: Sequence[str], max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(records: DataFrame, record_id: str, key_columns: Sequence[str]) -> DataFrame:
     """``record_id`` with ``label``: the smallest ``record_id`` reachable through shared non-NULL keys.
 
     ``records`` has one row per record with a string ``record_id`` and the key columns.
     """
-    edges = None
-    for k in key_columns:
-        e = records.where(F.col(k).isNotNull()).select(record_id, F.concat(F.lit(f"{k}="), F.col(k).cast("string")).alias("_key"))
-        edges = e if edges is None else edges.unionByName(e)
-    edges = edges.distinct().checkpoint()
-    labels = records.select(record_id, F.col(record_id).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, record_id).groupBy("_key").agg(F.min("label").alias("_key_label"))
-        offered = edges.join(key_min, "_key").groupBy(record_id).agg(F.min("_key_label").alias("_offer"))
-        updated = labels.join(offered, record_id, "left").select(
-            record_id, F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), record_id).where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    keys = F.array(*[F.struct(F.lit(k).alias("name"), F.col(k).cast("string").alias("value")) for k in key_columns])
+    held = records.select(F.col(record_id).alias("_record"), F.inline(keys)).where(F.col("value").isNotNull())
+    smallest = held.groupBy("name", "value").agg(F.min("_record").alias("_first"))
+    links = held.join(smallest, ["name", "value"]).select("_record", "_first")
+    components = connected_components(links, "_record", "_first").withColumnRenamed("node", record_id)
+    return records.select(record_id).join(components, record_id, "left").select(record_id, F.coalesce("component", record_id).alias("label"))

@@ -59,12 +59,6 @@ def replace_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return target.join(k, cond, "left_anti").unionByName(rows.select(*target.columns))
 
 
-def upsert_newer(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like ``upsert`` but a batch row replaces the held row only when it is greater in ``order``."""
-    both = target.unionByName(batch.select(*target.columns))
-    return latest_per_key(both, keys, order, target.columns).select(*target.columns)
-
-
 def merge_with_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``upsert`` plus column ``action``: updated, inserted or kept per key.
 

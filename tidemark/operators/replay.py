@@ -50,7 +50,8 @@ def replay_extracted(
     )
     before = Window.partitionBy(*keys).orderBy("_round").rowsBetween(Window.unboundedPreceding, -1)
     daily = daily.select(*keys, "_round", F.max("_day_max").over(before).alias("_c_before"))
-    joined = staged.join(daily, [*keys, "_round"], "left")
+    # one row per key and day of the replayed period: the rows themselves need no shuffle
+    joined = staged.join(F.broadcast(daily) if keys == ("tenant",) else daily, [*keys, "_round"], "left")
     taken = F.col("_in_range") & (
         F.col("_c_before").isNull() | (F.col(cursor).isNotNull() & (F.col(cursor) > F.col("_c_before")))
     )

@@ -21,6 +21,8 @@ one job loads every tenant of a table with a single scan of the source.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,11 +73,13 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, schema=None) -> DataFrame:
+        """The newest committed version, or the given one; an empty table needs its ``schema``."""
         version = self.current_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no committed version of {self.path}")
-        return self.spark.read.parquet(f"{self.path}/v={version}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path}/v={version}")
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and return its number."""
@@ -137,18 +141,19 @@ class BucketedTable:
     Rows are spread over hash buckets of the key columns. A small manifest (itself a
     ``VersionedTable``: one row per bucket naming its current folder, plus the bucket
     count) says which files make up the table. An upsert reads the touched buckets,
-    writes their new contents under a fresh ``w=<n>`` folder, one file per bucket,
-    and then commits a new manifest. Committing the manifest is the one switch
+    writes their new contents under a fresh ``w=<n>`` folder, large buckets by several
+    tasks, and then commits a new manifest. Committing the manifest is the one switch
     readers see, so they get the old table or the new one, never a mix; a failed
     write leaves unreferenced files and the old manifest.
 
-    The bucket count is fixed when the table is first written: the given count, or
-    one bucket per ``ROWS_PER_BUCKET`` rows of the first batch.
+    A table starts with the given number of buckets, or one per ``ROWS_PER_BUCKET``
+    rows. Once its buckets hold ``GROWTH`` times as many on average, the next upsert
+    deals the whole table into more buckets.
     """
 
     BUCKET = "_bucket"
     ROWS_PER_BUCKET = 1_000_000
-    MAX_BUCKETS = 8192
+    GROWTH = 4
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int | None = None):
         self.spark = spark
@@ -164,14 +169,24 @@ class BucketedTable:
         count = rows[0].buckets if rows else None
         return count, {r.bucket: r.folder for r in rows}
 
-    def bucket_count(self, expected_rows: int = 0) -> int:
-        """The table's bucket count (chosen now for a table not yet written)."""
-        count, _ = self._load()
-        if count is not None:
-            return count
-        if self._requested:
+    def bucket_count(self, new_rows: int = 0) -> int:
+        """The number of buckets that the table should have once ``new_rows`` more are in it."""
+        count, entries = self._load()
+        if count is None and self._requested:
             return self._requested
-        return max(1, min(self.MAX_BUCKETS, -(-expected_rows // self.ROWS_PER_BUCKET)))
+        held = self.spark.read.parquet(*entries.values()).count() if entries else 0  # from the files' footers
+        wanted = max(1, -(-(held + new_rows) // self.ROWS_PER_BUCKET))
+        return wanted if count is None or wanted > self.GROWTH * count else count
+
+    def upsert(self, changed: DataFrame, new_rows: int, schema, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the buckets that ``changed`` touches with ``merge(their current rows, changed)``."""
+        buckets = self.bucket_count(new_rows)
+        if self._load()[0] in (None, buckets):
+            touched = sorted(r[0] for r in changed.select(self.bucket_of(buckets)).distinct().collect())
+            current = self.read(schema, touched)
+        else:
+            touched, current = list(range(buckets)), self.read(schema)
+        self.upsert_buckets(merge(current, changed), touched, buckets)
 
     def bucket_of(self, buckets: int):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
@@ -194,8 +209,9 @@ class BucketedTable:
         taken = [int(n[2:]) for n in _child_dirs(self.spark, self.path) if n.startswith("w=") and n[2:].isdigit()]
         folder = f"{self.path}/w={max(taken, default=0) + 1}"
         rows = new_rows.withColumn(self.BUCKET, self.bucket_of(buckets))
-        rows.repartition(self.BUCKET).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
-        _, entries = self._load()
+        rows.hint("rebalance", F.col(self.BUCKET)).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(folder)
+        count, entries = self._load()
+        entries = entries if count == buckets else {}
         for b in touched:
             if _exists(self.spark, f"{folder}/{self.BUCKET}={b}"):
                 entries[b] = f"{folder}/{self.BUCKET}={b}"

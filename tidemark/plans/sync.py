@@ -2,8 +2,8 @@
 
 For each table the run reads the current checkpoints, extracts one batch covering
 all of the table's load tenants in a single scan, lands it, and only then writes the
-advanced checkpoints. After every table is loaded, the consolidated tables are
-rebuilt from the landing tables.
+advanced checkpoints. After every table is loaded, the consolidated tables whose
+landing tables changed are rebuilt.
 
 Load methods:
 
@@ -23,6 +23,7 @@ the same batch and overwrites it. One writer per table at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -85,7 +86,7 @@ class Warehouse:
         self.merge_buckets = merge_buckets
 
     def landing_path(self, spec: TableSpec) -> str:
-        return f"{self.root}/data_ingestion/{self.source_database}_{spec.schema}/{spec.table}"
+        return f"{self.root}/landing/{self.source_database}_{spec.schema}/{spec.table}"
 
     def landing(self, spec: TableSpec):
         if spec.load_method == MERGE:
@@ -94,14 +95,16 @@ class Warehouse:
             return VersionedTable(self.spark, self.landing_path(spec))
         return PartitionedTable(self.spark, self.landing_path(spec), ["tenant", "batch"])
 
-    def stage(self, spec: TableSpec) -> PartitionedTable:
-        return PartitionedTable(
-            self.spark, f"{self.root}/data_ingestion/{self.source_database}_{spec.schema}/stage_{spec.table}", ["tenant"]
-        )
+    def stage(self, spec: TableSpec) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/stage/{self.source_database}_{spec.schema}/{spec.table}")
+
+    def row_schema(self, spec: TableSpec) -> T.StructType:
+        """The landing columns of a table after its tenant."""
+        return T.StructType([T.StructField("tenant", T.StringType()), *landing_schema(spec.columns).fields])
 
     @property
     def status(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/etl_configuration/processing_status")
+        return VersionedTable(self.spark, f"{self.root}/status/checkpoints")
 
     def consolidated(self, spec: TableSpec) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{spec.target_database}/{spec.target_schema}/{spec.target_table}")
@@ -111,10 +114,9 @@ class Warehouse:
         cols = ["tenant", *spec.column_names]
         store = self.landing(spec)
         if not store.exists():
-            return self.spark.createDataFrame([], T.StructType([T.StructField("tenant", T.StringType()), *landing_schema(spec.columns).fields]))
+            return self.spark.createDataFrame([], self.row_schema(spec))
         if spec.load_method == MERGE:
-            schema = T.StructType([T.StructField("tenant", T.StringType()), *landing_schema(spec.columns).fields])
-            return store.read(schema).select(*cols)
+            return store.read(self.row_schema(spec)).select(*cols)
         if spec.load_method == FULL:
             return store.read().select(*cols)
         return store.read(_landing_read_schema(spec)).select(*cols)
@@ -140,46 +142,21 @@ def _tenant_stats(df: DataFrame, cursor: str | None) -> dict[str, tuple[int, dt.
     return {r.tenant: (r.n, r.hw) for r in df.groupBy("tenant").agg(F.count(F.lit(1)).alias("n"), hw.alias("hw")).collect()}
 
 
-class StatusRows:
-    """The status table held as rows: it has one row per (schema, table, tenant).
+def selected_checkpoints(status: DataFrame, specs: Sequence[TableSpec]) -> dict[tuple[str, str], dict[str, dt.datetime | None]]:
+    """Checkpoints of the selected tables by tenant; only these tables' status rows reach the driver.
 
-    Every change is written as a new committed version of the warehouse's status
-    table; nothing else in the run reads the table back.
+    Raises ``RepeatedStatusKey`` if any of their keys occurs more than once.
     """
-
-    def __init__(self, rows: list[tuple]):
-        self.rows = rows
-
-    @classmethod
-    def load(cls, df: DataFrame) -> "StatusRows":
-        rows = [tuple(r) for r in df.select(*STATUS_SCHEMA.fieldNames()).limit(ex.MAX_STATUS_ROWS + 1).collect()]
-        if len(rows) > ex.MAX_STATUS_ROWS:
-            raise ValueError("status table is larger than a status table can be")
-        seen = set()
-        for r in rows:
-            if r[:3] in seen:
-                raise ex.RepeatedStatusKey(f"status key {r[:3]} occurs more than once")
-            seen.add(r[:3])
-        return cls(rows)
-
-    def checkpoints(self, schema: str, table: str, tenants: Sequence[str]) -> dict[str, dt.datetime | None]:
-        found = {r[2]: r[3] for r in self.rows if r[0] == schema and r[1] == table}
-        return {t: found.get(t) for t in tenants}
-
-    def advanced(self, schema: str, table: str, high_water: Mapping[str, dt.datetime]) -> "StatusRows":
-        """Each key moved to the greater of its old value and its batch's greatest cursor."""
-        rows, done = [], set()
-        for s, t, tenant, ts in self.rows:
-            if s == schema and t == table and tenant in high_water:
-                new = high_water[tenant]
-                ts = new if ts is None else max(ts, new)
-                done.add(tenant)
-            rows.append((s, t, tenant, ts))
-        rows += [(schema, table, tenant, ts) for tenant, ts in sorted(high_water.items()) if tenant not in done]
-        return StatusRows(rows)
-
-    def frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.rows, STATUS_SCHEMA)
+    found: dict[tuple[str, str], dict[str, dt.datetime | None]] = {(s.schema, s.table): {} for s in specs}
+    mine = F.lit(False)
+    for schema, table in found:
+        mine = mine | ((F.col("schema_name") == schema) & (F.col("table_name") == table))
+    for r in status.where(mine).select(*ex.STATUS_KEY, ex.STATUS_TS).collect():
+        of = found[r.schema_name, r.table_name]
+        if r.tenant in of:
+            raise ex.RepeatedStatusKey(f"status key ({r.schema_name}, {r.table_name}, {r.tenant}) occurs more than once")
+        of[r.tenant] = r[ex.STATUS_TS]
+    return found
 
 
 Counts = dict[str, int]
@@ -187,9 +164,31 @@ BatchStats = dict[str, tuple[int, dt.datetime | None]]
 
 
 def land_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Recreate the landing tables of ``spec``'s load tenants from ``rows``, in landing types."""
-    full = replace(spec, load_method=FULL)
-    load_full(warehouse, full, conform_types(rows.where(F.col("tenant").isin(list(spec.load_tenants))), spec.columns))
+    """Recreate the landing tables of ``spec``'s load tenants from ``rows``, in landing types.
+
+    The landing table of an incremental load only ever grows, so it can be created this way
+    but not replaced.
+    """
+    mine = F.col("tenant").isin(list(spec.load_tenants))
+    batch = conform_types(rows.where(mine), spec.columns)
+    landing = warehouse.landing(spec)
+    if spec.load_method == FULL:
+        load_full(warehouse, spec, batch)
+    elif spec.load_method == MERGE:
+        new = batch.select("tenant", *spec.column_names)
+        buckets = landing.bucket_count(new.count())
+        landing.upsert_buckets(warehouse.read_landing(spec).where(~mine).unionByName(new), list(range(buckets)), buckets)
+    elif landing.exists():
+        raise ValueError(f"{spec.schema}.{spec.table} is loaded incrementally and has rows already")
+    else:
+        load_append(warehouse, spec, batch, {t: None for t in spec.load_tenants})
+
+
+def stage_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> DataFrame:
+    """Replace the stage table with an extracted batch, in the landing table's columns, and read it back."""
+    stage, schema = warehouse.stage(spec), warehouse.row_schema(spec)
+    stage.write(batch.select(*schema.fieldNames()))
+    return stage.read(schema=schema)
 
 
 def load_full(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> tuple[BatchStats, Counts]:
@@ -225,25 +224,17 @@ def load_append(
 
 
 def load_merge(
-    warehouse: Warehouse, spec: TableSpec, batch: DataFrame, ckpts: Mapping[str, dt.datetime | None]
+    warehouse: Warehouse, spec: TableSpec, batch: DataFrame
 ) -> tuple[BatchStats, Counts]:
     """Stage the batch per tenant, then upsert it by key into the next version of the landing table.
 
     An empty batch leaves the landing table as it is.
     """
-    stage = warehouse.stage(spec)
-    stage.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
-    staged = stage.read(_stage_read_schema(spec)).where(_written_batches(ckpts)).drop("batch")
+    staged = stage_batch(warehouse, spec, batch)
     extracted = _tenant_stats(staged, spec.cursor)
     if extracted:
-        landing = warehouse.landing(spec)
-        buckets = landing.bucket_count(sum(n for n, _ in extracted.values()))
-        keyed = staged.withColumn("_b", landing.bucket_of(buckets))
-        touched = sorted(r._b for r in keyed.select("_b").distinct().collect())
-        schema = T.StructType([T.StructField("tenant", T.StringType()), *landing_schema(spec.columns).fields])
-        current = landing.read(schema, touched)
-        merged = upsert(current, staged.select(*current.columns), ["tenant", *spec.merge_keys], [spec.cursor])
-        landing.upsert_buckets(merged, touched, buckets)
+        merge = lambda current, new: upsert(current, new, ["tenant", *spec.merge_keys], [spec.cursor])
+        warehouse.landing(spec).upsert(staged, sum(n for n, _ in extracted.values()), warehouse.row_schema(spec), merge)
     mine = F.col("tenant").isin(list(spec.load_tenants))
     landed = {t: n for t, (n, _) in _tenant_stats(warehouse.read_landing(spec).where(mine), None).items()}
     return extracted, landed
@@ -253,24 +244,25 @@ def load_table(
     warehouse: Warehouse,
     spec: TableSpec,
     source: DataFrame,
-    status: StatusRows,
+    checkpoints: Mapping[str, dt.datetime | None],
+    initial_status: DataFrame | None = None,
     stop_before_status: bool = False,
-) -> tuple[list[LoadResult], StatusRows]:
-    """Load one table for all its load tenants; return per-tenant results and the new status."""
+) -> list[LoadResult]:
+    """Load one table for all its load tenants and advance their checkpoints; return per-tenant results."""
     tenants = list(spec.load_tenants)
     if not tenants:
-        return [], status
+        return []
     if spec.load_method == FULL:
         ckpts = {t: None for t in tenants}
     else:
-        ckpts = status.checkpoints(spec.schema, spec.table, tenants)
+        ckpts = {t: checkpoints.get(t) for t in tenants}
     batch = _extract(source, spec, ckpts)
     if spec.load_method == FULL:
         extracted, landed = load_full(warehouse, spec, batch)
     elif spec.load_method == INCREMENTAL:
         extracted, landed = load_append(warehouse, spec, batch, ckpts)
     else:
-        extracted, landed = load_merge(warehouse, spec, batch, ckpts)
+        extracted, landed = load_merge(warehouse, spec, batch)
 
     if stop_before_status:
         raise SyncInterrupted(f"stopped after the data write of {spec.schema}.{spec.table}")
@@ -287,9 +279,11 @@ def load_table(
                 high_water[t] = hw
         results.append(LoadResult(t, spec.schema, spec.table, spec.load_method, n, landed.get(t, 0), before, after))
     if high_water:
-        status = status.advanced(spec.schema, spec.table, high_water)
-        warehouse.status.write(status.frame(warehouse.spark).coalesce(1))
-    return results, status
+        # the newest status is read again, so that loads of other tables keep what they wrote meanwhile
+        moved = [(spec.schema, spec.table, t, ts) for t, ts in high_water.items()]
+        updates = warehouse.spark.createDataFrame(moved, STATUS_SCHEMA).withColumnRenamed(ex.STATUS_TS, "_new")
+        warehouse.status.write(ex.advance_checkpoint(warehouse.read_status(initial_status), updates))
+    return results
 
 
 def _batch_key_column(ckpts: Mapping[str, dt.datetime | None]):
@@ -312,20 +306,24 @@ def _landing_read_schema(spec: TableSpec) -> T.StructType:
     )
 
 
-def _stage_read_schema(spec: TableSpec) -> T.StructType:
-    return T.StructType(
-        [*landing_schema(spec.columns).fields, T.StructField("batch", T.StringType()), T.StructField("tenant", T.StringType())]
-    )
-
-
 def refresh_consolidated(warehouse: Warehouse, spec: TableSpec) -> DataFrame | None:
-    """Rebuild one consolidated table from its tenants' landing tables (skipped for an empty list)."""
+    """Rebuild one consolidated table from its tenants' landing tables (skipped for an empty list).
+
+    Each version is recorded with a digest of the landing files and settings it was built from.
+    While these stay the same, the table is left as it is. The record follows the data, so a
+    stop between the two only means one refresh more.
+    """
     if not spec.consolidate_tenants:
         return None
     uuid_cols = [c.name for c in spec.columns if c.as_binary]
     table = consolidate(warehouse.read_landing(spec), spec.consolidate_tenants, uuid_cols, spec.column_names)
     target = warehouse.consolidated(spec)
-    target.write(table)
+    source = hashlib.sha256("\n".join([*sorted(warehouse.read_landing(spec).inputFiles()), *spec.consolidate_tenants]).encode()).hexdigest()
+    record = VersionedTable(warehouse.spark, f"{target.path}/_built_from")
+    built = record.read().first() if record.exists() else None
+    if built is None or (built.version, built.source) != (target.current_version(), source):
+        version = target.write(table)
+        record.write(warehouse.spark.createDataFrame([(version, source)], "version int, source string").coalesce(1))
     return target.read()
 
 
@@ -342,7 +340,7 @@ def sync_tables(
     status key, on a source lacking catalog columns, and ``SyncInterrupted`` when
     told to stop before a table's status write.
     """
-    status = StatusRows.load(warehouse.read_status(initial_status))
+    checkpoints = selected_checkpoints(warehouse.read_status(initial_status), specs)
     for spec in specs:
         key = (spec.schema, spec.table)
         if key not in sources:
@@ -353,8 +351,7 @@ def sync_tables(
     results: list[LoadResult] = []
     for spec in specs:
         key = (spec.schema, spec.table)
-        done, status = load_table(warehouse, spec, sources[key], status, stop_before_status == key)
-        results.extend(done)
+        results.extend(load_table(warehouse, spec, sources[key], checkpoints[key], initial_status, stop_before_status == key))
     for spec in specs:
         refresh_consolidated(warehouse, spec)
     rows = [

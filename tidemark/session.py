@@ -1,4 +1,4 @@
-"""Session helpers: a local session for development and the shared work folder."""
+"""Session helpers: a session on one machine, and the work folder that all executors share."""
 
 from __future__ import annotations
 

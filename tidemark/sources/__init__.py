@@ -5,8 +5,8 @@ from tidemark.sources.tables import (
     MEASUREMENT_SCHEMA,
     PHYSICIAN_SCHEMA,
     STATUS_SCHEMA,
+    read_checked,
     read_source,
-    scan_id_ranges,
     scan_jdbc,
     scan_table,
 )
@@ -16,8 +16,8 @@ __all__ = [
     "MEASUREMENT_SCHEMA",
     "PHYSICIAN_SCHEMA",
     "STATUS_SCHEMA",
+    "read_checked",
     "read_source",
-    "scan_id_ranges",
     "scan_jdbc",
     "scan_table",
 ]

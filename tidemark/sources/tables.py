@@ -7,10 +7,7 @@ lazy: filters and projections applied later reach the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.session import table_path
@@ -123,6 +120,18 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a source table after comparing its files' own columns and types with the declared ones.
+
+    A declared schema alone would turn a column that the source has lost into NULLs.
+    """
+    own = {f.name: f.dataType for f in spark.read.parquet(table_path(folder, name)).schema}
+    wrong = [f"{f.name} ({own[f.name].simpleString() if f.name in own else 'missing'})" for f in DECLARED[name] if own.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"source {name} differs from its declared columns in {', '.join(wrong)}")
+    return read_source(spark, folder, name)
+
+
 def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a whole catalog table (``database.table``)."""
     return spark.read.table(f"{database}.{table}")
@@ -157,43 +166,3 @@ def scan_jdbc(
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     return reader.load()
-
-
-def range_predicates(column: str, bounds: Sequence[int]) -> list:
-    """Predicates that split ``column`` into half-open ranges ``[b_i, b_{i+1})``.
-
-    The first range also takes everything below the first bound and NULL, the last
-    range everything from the last bound up, so every row lands in exactly one range,
-    including rows whose value equals a bound.
-    """
-    edges = sorted(set(bounds))
-    col = F.col(column)
-    if not edges:
-        return [F.lit(True)]
-    preds = [(col < edges[0]) | col.isNull()]
-    for low, high in zip(edges, edges[1:]):
-        preds.append((col >= low) & (col < high))
-    preds.append(col >= edges[-1])
-    return preds
-
-
-def scan_id_ranges(source: DataFrame, column: str, bounds: Sequence[int]) -> DataFrame:
-    """Read ``source`` as a union of disjoint ranges of ``column``.
-
-    Each range is its own scan with the range predicate pushed to the reader, so
-    the ranges are read in parallel and each reads only the row groups or rows of
-    its range. This is the file-source form of a striped JDBC read.
-    """
-    parts = [source.where(pred) for pred in range_predicates(column, bounds)]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionAll(part)
-    return result
-
-
-def even_bounds(low: int, high: int, ranges: int) -> list[int]:
-    """``ranges - 1`` inner bounds splitting ``[low, high]`` into even strides."""
-    if ranges < 2 or high <= low:
-        return []
-    stride = (high - low) / ranges
-    return sorted({int(low + stride * i) for i in range(1, ranges)})
