@@ -63,8 +63,12 @@ def subsequences(codes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndar
 
 @dataclass(frozen=True)
 class Landmarks:
-    """Landmark words as weights of their subsequences, scaled to length one."""
+    """Landmark words as weights of their subsequences, scaled to length one.
 
+    ``place`` maps a subsequence to its row of ``weights``; row 0 is for those that no landmark has.
+    """
+
+    place: np.ndarray
     weights: np.ndarray
     highest: np.ndarray
 
@@ -77,7 +81,9 @@ class Landmarks:
             for _, found, weight in subsequences(codes, first):
                 np.add.at(weights[:, k], found, weight)
         weights /= np.maximum(np.sqrt((weights.astype(np.float64) ** 2).sum(0)), 1e-9)
-        return Landmarks(weights, weights.max(1, initial=0))
+        held, place = np.flatnonzero(weights.any(1)), np.zeros(len(weights), np.int32)
+        place[held] = np.arange(1, len(held) + 1)
+        return Landmarks(place, np.concatenate((np.zeros_like(weights[:1]), weights[held])), weights.max(1, initial=0))
 
     def compare(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each text's kernel value with each landmark: that of its closest word, 0 below ``FLOOR``."""
@@ -109,7 +115,7 @@ class Landmarks:
             b = min(a + 4096, len(begin))
             part = slice(begin[a], begin[b] if b < len(begin) else len(keys))
             inner = begin[a:b] - begin[a]
-            values = np.add.reduceat(self.weights[keys[part] % _SYMBOLS**3] * total[part, None], inner) / np.sqrt(np.add.reduceat(total[part] ** 2, inner))[:, None]
+            values = np.add.reduceat(self.weights[self.place[keys[part] % _SYMBOLS**3]] * total[part, None], inner) / np.sqrt(np.add.reduceat(total[part] ** 2, inner))[:, None]
             owner = text[close[with_words[a:b]]]
             each = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             out[owner[each]] = np.maximum(out[owner[each]], np.maximum.reduceat(np.where(values >= FLOOR, values, 0), each))
