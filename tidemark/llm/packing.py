@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -87,17 +87,50 @@ def _tokenizer(content: str):
     return Tokenizer.from_str(content)
 
 
+#: How a byte-level tokenizer splits texts before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=1)
+def word_encoder(content: str) -> Callable[[str], list[int]]:
+    """Token ids of a word, as the tokenizer gives them.
+
+    Where ids follow the order of merges, as usual in byte-level vocabularies, the same merges
+    are done by ``tiktoken``, which needs less than half the time for a short string. Words
+    that hold a special token are left to the tokenizer itself.
+    """
+    import json
+
+    import tiktoken
+
+    tokenizer = _tokenizer(content)
+    plain = lambda word: tokenizer.encode(word, add_special_tokens=False).ids
+    read = json.loads(content)
+    model, special = read["model"], [x["content"] for x in read["added_tokens"]]
+    merged = ["".join(x if isinstance(x, list) else x.split(" ")) for x in model["merges"]]
+    if read["normalizer"] or read["pre_tokenizer"] != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
+        return plain
+    if any(model["vocab"][x] != 256 + k for k, x in enumerate(merged)):
+        return plain
+    # the vocabulary writes bytes as printable characters: unprintable ones, in order, from U+0100 on
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda word: plain(word) if any(x in word for x in special) else fast(word)
+
+
 class WordIds(dict):
     """Little-endian 32-bit token ids by word; a missing word is encoded and kept."""
 
-    def __init__(self, tokenizer) -> None:
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
         super().__init__()
-        self.encode = tokenizer.encode
+        self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = ids = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids = array("I", self.encode(word)).tobytes()
         return ids
 
 
@@ -118,8 +151,8 @@ _caches: dict[int, WordIds] = {}
 
 def _tokenize(table, size: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(table.value)
-        ids_of = _caches.setdefault(id(tokenizer), WordIds(tokenizer))
+        encode = word_encoder(table.value)
+        ids_of = _caches.setdefault(id(encode), WordIds(encode))
         closing = array("I", [end]).tobytes()
         for batch in batches:
             owner, rows = [], []
