@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import discard, stored
 from tidemark.session import run_folder
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -95,6 +95,8 @@ def find_benchmark_passages(
     alone = first.where(F.col("size") == 1).select(*row, "window_id", "start", F.lit(0).alias("off"))
     found = met.unionByName(alone).join(_small(windows, F.length(F.array_join("words", " ")) + 16 * F.size("items") + 120), "window_id")
     candidates = found.groupBy(*row).agg(F.collect_list(F.struct("start", "off", "words", "items")).alias("candidates"))
+    candidates = stored(candidates, f"{folder}/candidates")
+    discard(documents.sparkSession, folder, "windows", "postings", "anchors")
 
     own = texts.join(candidates, row, "left").select("doc_id", word_list("text").alias("own"), "candidates")
     here = lambda c: (c["off"] == 0) & (c["start"] >= 0) & (F.slice("own", F.greatest(c["start"], F.lit(0)) + 1, F.size(c["words"])) == c["words"])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import discard, stored
 from tidemark.llm.words import RangeHash, mix, pieces, words
 from tidemark.operators.components import connected_components
 from tidemark.session import run_folder
@@ -258,6 +258,7 @@ def near_duplicate_groups(
     apart = _apart(members.where(F.col("size") > 2), connected_components(links, "a", "b"), folder)
     links = links.unionByName(_cells(apart, signed, sets).mapInArrow(_cell_links(percent, miss_probability), "a long, b long"))
     components = connected_components(links, "a", "b")
+    discard(documents.sparkSession, folder, "signed", "buckets", "members", "sets", "open")
 
     rows = sketch.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")
     own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component", "rep")).otherwise(F.col("doc_id"))

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import discard, stored
 from tidemark.llm.words import RangeHash, pieces, words
 from tidemark.session import run_folder
 
@@ -183,6 +183,7 @@ def remove_repeated_passages(
     single = single.join(nodes, ["prefix", "path"]).where(F.col("doc_id") > F.col("source")).withColumn("last", F.col("start"))
     columns = ["doc_id", "row_key", "start", "last"]
     spans = stored(_per_document(whole.select(columns).unionByName(single.select(columns))), f"{folder}/spans")
+    discard(documents.sparkSession, folder, "prefixes", "runs", "paths", "windows", "nodes")
     changed = texts.join(spans, ["doc_id", "row_key"]).mapInArrow(
         _remove(window), "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.plans.store import remove_own_folder
 
 
 def stored(table: DataFrame, path: str) -> DataFrame:
@@ -13,3 +15,9 @@ def stored(table: DataFrame, path: str) -> DataFrame:
     """
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+def discard(spark: SparkSession, folder: str, *names: str) -> None:
+    """Delete tables that this run stored in its own folder and that nothing reads any more."""
+    for name in names:
+        remove_own_folder(spark, f"{folder}/{name}")
