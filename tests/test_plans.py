@@ -1,7 +1,5 @@
 """Plan shape: filters reach the scan, no Python in the hot path, bounded broadcasts."""
 
-import re
-
 from tidemark.jobs import analytics, extract, history, sync
 
 
@@ -35,9 +33,9 @@ def test_no_python_udfs(spark, data_root):
 
 def test_patients_are_windowed_by_day(spark, data_root):
     s = plan(analytics.patient_measurement_sessions(spark, f"{data_root}/sf0.001"))
-    windows = [re.findall(r"\], \[([^\]]*)\]", line.split("Window [")[1])[:2] for line in s.splitlines() if "Window [" in line]
-    by_time = [w for w in windows if "patient_id" in w[0] and "created_at" in str(w[1:])]
-    assert by_time and all("_bucket" in w[0] for w in by_time)
+    shuffles = [line for line in s.splitlines() if "Exchange hashpartitioning(" in line]
+    first = shuffles[-1].split("hashpartitioning(")[1].split(")")[0]  # the one that moves the rows themselves
+    assert "patient_id" in first and "_bucket" in first
 
 
 def test_replayed_rows_are_not_shuffled_to_the_daily_table(spark, data_root):
