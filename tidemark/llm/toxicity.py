@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.letters import is_letter, lower_points
 
-LANDMARKS = 128
+LANDMARKS = 64
 #: Labelled documents to learn from, about, and the longest text among them.
 SAMPLE_ROWS, SAMPLE_CHARACTERS = 12_000, 200_000
 #: Kernel values below this count as none.
