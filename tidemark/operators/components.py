@@ -32,20 +32,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(joined.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether each node points to one other node at most, and that one points nowhere."""
+    ends = edges.unionByName(edges.select(F.col("v").alias("u"), F.lit(None).cast(edges.schema["v"].dataType).alias("v")))
+    nodes = ends.groupBy("u").agg(F.min("v").alias("least"), F.max("v").alias("most"), F.count("v").alias("out"), F.count("*").alias("n"))
+    return nodes.where((F.col("least") != F.col("most")) | F.col("out").between(1, F.col("n") - 1)).isEmpty()
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node that has an edge.
 
-    Edges with a NULL end and edges from a node to itself are ignored. Runs until no
-    edge changes, whatever the length of the longest chain.
+    Edges with a NULL end and edges from a node to itself are ignored. Runs until every
+    node points straight to its component's smallest one, whatever the length of the longest chain.
     """
     ends = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where(F.col("u") != F.col("v"))
     current = ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-    state = None
-    while True:
-        seen = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if seen == state:
-            break
-        state = seen
+    while not _is_settled(current):
         current = _small_star(_large_star(current)).checkpoint()
     roots = current.select(F.col("v").alias("node")).distinct()
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
