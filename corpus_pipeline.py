@@ -16,6 +16,7 @@ from tidemark.llm.language import keep_identified, learn_profiles
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.secrets import mask_secrets
+from tidemark.llm.tables import stored
 from tidemark.session import run_folder, table_path
 
 
@@ -30,7 +31,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     Of rows that repeat a kept id, any one stays. Documents without an id are kept.
     """
     groups = near_duplicate_groups(docs).where(F.col("kept") & F.col("doc_id").isNotNull())
-    kept = groups.groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated"))
+    kept = stored(groups.groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated")), run_folder(spark, "kept"))
     joined = docs.join(kept, "doc_id").select(*(docs[c] for c in docs.columns), "_repeated")
     once = joined.where(~F.col("_repeated")).drop("_repeated")
     repeated = joined.where("_repeated").drop("_repeated").dropDuplicates(["doc_id"])

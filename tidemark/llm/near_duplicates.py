@@ -179,16 +179,17 @@ def _cells(open_: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
     strays = open_.where(F.col("component") != F.col("main")).select(*keep, F.lit(True).alias("stray"), own("strays").alias("i"), others("size").alias("j"))
     members = open_.select(*keep, F.lit(False).alias("stray"), own("size").alias("j"), others("strays").alias("i"))
     rows = strays.unionByName(members).join(signed, "rep").join(sets, "rep")
-    return rows.groupBy("band", "i", "j").agg(F.collect_list(F.struct("rep", "component", "stray", "signature", "shingles")).alias("docs"))
+    return rows.groupBy("band", "i", "j").agg(F.collect_list(F.struct("component", "stray", "signature", "shingles")).alias("docs"))
 
 
 def _cell_links(percent: int, miss: float):
+    """Pairs of components that a link between a cell's documents joins."""
     limits = least_matches(percent, miss)
 
     def links(docs: pa.StructArray) -> list[tuple[int, int]]:
-        rep, component, stray = (docs.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-        signed = np.frombuffer(b"".join(docs.field(3).to_pylist()), np.uint32).reshape(-1, HASHES)
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in docs.field(4)]
+        component, stray = (docs.field(k).to_numpy(zero_copy_only=False) for k in range(2))
+        signed = np.frombuffer(b"".join(docs.field(2).to_pylist()), np.uint32).reshape(-1, HASHES)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in docs.field(3)]
         size = np.array([len(x) for x in sets])
         members = np.flatnonzero(~stray)
         out = []
@@ -206,7 +207,7 @@ def _cell_links(percent: int, miss: float):
                 common = np.add.reduceat(hit.astype(np.int64), np.concatenate(([0], np.cumsum(size[left])[:-1])))
                 linked = left[100 * common >= percent * (size[s] + size[left] - common)]
                 _, one_each = np.unique(component[linked], return_index=True)
-                out += [(rep[s], rep[m]) for m in linked[one_each]]
+                out += [(component[s], component[m]) for m in linked[one_each]]
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,14 +255,16 @@ def near_duplicate_groups(
 
     repeated = classed.groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where(F.col("a") < F.col("b")).select("a", "b")
     to_hub = members.where(F.col("rep") != F.col("hub")).select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
-    links = _links(to_hub, signed, sets, percent, miss_probability).unionByName(repeated).checkpoint()
-    apart = _apart(members.where(F.col("size") > 2), connected_components(links, "a", "b"), folder)
-    links = links.unionByName(_cells(apart, signed, sets).mapInArrow(_cell_links(percent, miss_probability), "a long, b long"))
-    components = connected_components(links, "a", "b")
-    discard(documents.sparkSession, folder, "signed", "buckets", "members", "sets", "open")
+    links = stored(_links(to_hub, signed, sets, percent, miss_probability).unionByName(repeated), f"{folder}/links")
+    hubs = stored(connected_components(links, "a", "b"), f"{folder}/hubs")
+    apart = _apart(members.where(F.col("size") > 2), hubs, folder)
+    merged = connected_components(_cells(apart, signed, sets).mapInArrow(_cell_links(percent, miss_probability), "a long, b long"), "a", "b")
+    merged = merged.select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    discard(documents.sparkSession, folder, "signed", "buckets", "members", "sets", "links", "open")
 
     rows = sketch.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left")
-    own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component", "rep")).otherwise(F.col("doc_id"))
-    return rows.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
+    parts = rows.join(hubs.select(F.col("node").alias("rep"), "component"), "rep", "left").withColumn("part", F.coalesce("component", "rep"))
+    own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("whole", "part")).otherwise(F.col("doc_id"))
+    return parts.join(merged, "part", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept")
     )
