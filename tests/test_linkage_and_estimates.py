@@ -83,7 +83,11 @@ def test_sample_size_and_repeatability(spark, data_root):
 def test_anomalies_are_judged_against_the_past(spark):
     rows = [(i, "a", "f", "QM-1", 50 + (i % 3), dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(40)]
     rows.append((99, "a", "f", "qm-1 ", 99, dt.datetime(2024, 1, 3)))  # a spelling variant of the same measure
+    rows.append((100, "a", "new", "QM-1", 99, dt.datetime(2024, 1, 3)))  # no history of its own: judged by the tenant's
+    rows.append((101, "a", "new", "QM-2", 99, dt.datetime(2024, 1, 3)))  # the tenant has none either
     df = spark.createDataFrame(rows, "id int, tenant string, facility_id string, measure_code string, score int, created_at timestamp_ntz")
     out = analytics.score_anomalies(df.withColumn("score", F.col("score").cast("decimal(12,2)")))
-    flagged = {r.id for r in out.where("is_anomaly").collect()}
-    assert flagged == {99}
+    flagged = {r.id: r.baseline for r in out.where("is_anomaly").collect()}
+    assert flagged == {99: "facility", 100: "tenant"}
+    assert 101 in {r.id for r in out.where("is_anomaly IS NULL").collect()}
+    assert out.count() == len(rows)

@@ -286,31 +286,76 @@ def sample_measurements_per_tenant(spark: SparkSession, source_dir: str, seed: i
 ANOMALY_BASELINE_DAYS = 28
 ANOMALY_MIN_HISTORY = 10
 ANOMALY_Z = 3.0
+#: Whose past scores of a measure judge a new one: the facility's, else the whole tenant's.
+ANOMALY_BASELINES = {"facility": ["tenant", "facility_id", "measure"], "tenant": ["tenant", "measure"]}
 
 
 def score_anomalies(m: DataFrame) -> DataFrame:
-    """Scores judged against their facility and measure's previous 28 days.
+    """Scores judged against the previous 28 days of the same measure.
 
     Measure codes are compared after trimming and upper-casing, so spelling variants
-    of one measure share a baseline. A score is anomalous when the baseline has at
-    least 10 scores and the score lies more than 3 standard deviations from its mean.
+    of one measure share a baseline. The baseline is that of the facility if it has at
+    least 10 scores, else that of the tenant; ``baseline`` says which. A score is anomalous
+    when it lies more than 3 standard deviations from the mean. Without enough scores in
+    either, ``baseline`` and ``is_anomaly`` are NULL: the score cannot be judged yet.
     """
-    keys = ["tenant", "facility_id", "measure"]
     scored = m.where(F.col("score").isNotNull() & F.col("created_at").isNotNull()).withColumn(
         "measure", F.upper(F.trim("measure_code"))
     )
-    base = trailing_baseline(scored, keys, "created_at", "score", ANOMALY_BASELINE_DAYS)
-    joined = scored.withColumn("day", F.to_date("created_at")).join(base, [*keys, "day"], "left")
+    judged = scored.withColumn("day", F.to_date("created_at"))
+    for name, keys in ANOMALY_BASELINES.items():
+        past = trailing_baseline(scored, keys, "created_at", "score", ANOMALY_BASELINE_DAYS)
+        found = F.struct(F.lit(name).alias("baseline"), "baseline_n", "baseline_mean", "baseline_std")
+        enough = past.where(F.col("baseline_n") >= ANOMALY_MIN_HISTORY).select(*keys, "day", found.alias(f"_{name}"))
+        judged = judged.join(enough, [*keys, "day"], "left")
+    judged = judged.withColumn("_used", F.coalesce(*[f"_{name}" for name in ANOMALY_BASELINES])).select(*m.columns, "_used.*")
     z = (F.col("score").cast("double") - F.col("baseline_mean")) / F.col("baseline_std")
-    judged = joined.withColumn("z_score", F.when(F.col("baseline_std") > 0, z))
-    flag = (F.col("baseline_n") >= ANOMALY_MIN_HISTORY) & (F.abs(F.col("z_score")) > ANOMALY_Z)
-    return judged.withColumn("is_anomaly", F.coalesce(flag, F.lit(False))).select(
+    judged = judged.withColumn("z_score", F.when(F.col("baseline_std") > 0, z))
+    flag = F.when(F.col("baseline").isNotNull(), F.coalesce(F.abs("z_score") > ANOMALY_Z, F.lit(False)))
+    return judged.withColumn("is_anomaly", flag).select(
         "id", "tenant", "facility_id", "measure_code", "created_at", "score",
-        "baseline_n", "baseline_mean", "baseline_std", "z_score", "is_anomaly",
+        "baseline", "baseline_n", "baseline_mean", "baseline_std", "z_score", "is_anomaly",
     )
 
 
 def measurement_score_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measurements whose score is unusual for their facility and measure, given the past 28 days."""
+    """Measurements whose score is unusual given the past 28 days, and those that cannot be judged yet (``is_anomaly`` NULL)."""
     m = distinct_measurements(spark, source_dir, "tenant", "facility_id", "measure_code", "score", "created_at")
-    return score_anomalies(m).where(F.col("is_anomaly"))
+    return score_anomalies(m).where(F.coalesce("is_anomaly", F.lit(True)))
+
+
+SPECIALTY_SCORES_AT_TIME_SQL = """
+WITH m AS (SELECT DISTINCT id, tenant, physician_id, score, created_at FROM measurement WHERE created_at IS NOT NULL),
+v AS (SELECT DISTINCT tenant, id, specialty, updated_at FROM physician),
+a AS (SELECT m.*, regexp_replace(trim(lower(v.specialty)), ' +', ' ', 'g') AS specialty,
+             row_number() OVER (PARTITION BY m.id ORDER BY v.updated_at DESC NULLS LAST) AS rn
+      FROM m LEFT JOIN v ON v.tenant = m.tenant AND v.id = m.physician_id
+                        AND (v.updated_at IS NULL OR v.updated_at <= m.created_at))
+SELECT tenant, CAST(date_trunc('month', created_at) AS DATE) AS month, specialty, count(*) AS measurements,
+       count(DISTINCT physician_id) AS physicians, (sum(score) / count(score))::DOUBLE AS avg_score
+FROM a WHERE rn = 1 GROUP BY ALL
+"""
+
+
+def specialty_scores_at_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly scores per specialty, by the specialty each physician had when the measurement was made.
+
+    The versions of a physician are turned into intervals that do not overlap, so the join
+    brings each measurement one specialty at most and never multiplies rows.
+    """
+    specialty = F.regexp_replace(F.trim(F.lower("specialty")), " +", " ")
+    versions = read_source(spark, source_dir, "physician").select("tenant", F.col("id").alias("physician_id"), specialty.alias("specialty"), "updated_at")
+    following = F.lead("updated_at").over(Window.partitionBy("tenant", "physician_id").orderBy(F.col("updated_at").asc_nulls_first()))
+    v = versions.distinct().withColumn("until", following).alias("v")
+    m = distinct_measurements(spark, source_dir, "tenant", "physician_id", "score", "created_at").where(F.col("created_at").isNotNull()).alias("m")
+    in_force = (
+        (F.col("v.updated_at").isNull() | (F.col("v.updated_at") <= F.col("m.created_at")))
+        & (F.col("v.until").isNull() | (F.col("m.created_at") < F.col("v.until")))
+    )
+    same = (F.col("m.tenant") == F.col("v.tenant")) & (F.col("m.physician_id") == F.col("v.physician_id"))
+    month = F.trunc(F.to_date("m.created_at"), "month")
+    return m.join(v, same & in_force, "left").groupBy("m.tenant", month.alias("month"), "v.specialty").agg(
+        F.count(F.lit(1)).alias("measurements"),
+        F.count_distinct("m.physician_id").alias("physicians"),
+        (F.sum("m.score").cast("double") / F.count("m.score")).alias("avg_score"),
+    )

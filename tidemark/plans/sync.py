@@ -119,7 +119,7 @@ class Warehouse:
             return store.read(self.row_schema(spec)).select(*cols)
         if spec.load_method == FULL:
             return store.read().select(*cols)
-        return store.read(_landing_read_schema(spec)).select(*cols)
+        return store.read(landing_read_schema(spec)).select(*cols)
 
     def read_status(self, initial: DataFrame | None) -> DataFrame:
         if self.status.exists():
@@ -129,7 +129,8 @@ class Warehouse:
         return self.spark.createDataFrame([], STATUS_SCHEMA)
 
 
-def _extract(source: DataFrame, spec: TableSpec, ckpts: Mapping[str, dt.datetime | None]) -> DataFrame:
+def extract_batch(source: DataFrame, spec: TableSpec, ckpts: Mapping[str, dt.datetime | None]) -> DataFrame:
+    """The rows a load takes from a source table, in landing types."""
     rows = ex.extract_delta(source, spec.cursor, dict(ckpts), spec.load_tenants)
     json_cols = [c.name for c in spec.columns if c.as_json]
     clamp_cols = [c.name for c in spec.columns if c.clamp_date]
@@ -216,7 +217,7 @@ def load_append(
     """
     landing = warehouse.landing(spec)
     landing.overwrite_partitions(batch.withColumn("batch", _batch_key_column(ckpts)))
-    rows = landing.read(_landing_read_schema(spec)).where(F.col("tenant").isin(list(spec.load_tenants)))
+    rows = landing.read(landing_read_schema(spec)).where(F.col("tenant").isin(list(spec.load_tenants)))
     # Counting by partition column reads only file footers; the batch's own stats read
     # just the partitions written now.
     landed = {r.tenant: r["count"] for r in rows.groupBy("tenant").count().collect()}
@@ -256,7 +257,7 @@ def load_table(
         ckpts = {t: None for t in tenants}
     else:
         ckpts = {t: checkpoints.get(t) for t in tenants}
-    batch = _extract(source, spec, ckpts)
+    batch = extract_batch(source, spec, ckpts)
     if spec.load_method == FULL:
         extracted, landed = load_full(warehouse, spec, batch)
     elif spec.load_method == INCREMENTAL:
@@ -300,7 +301,8 @@ def _written_batches(ckpts: Mapping[str, dt.datetime | None]):
     return pred
 
 
-def _landing_read_schema(spec: TableSpec) -> T.StructType:
+def landing_read_schema(spec: TableSpec) -> T.StructType:
+    """The stored columns of an incrementally loaded table, its partition columns last."""
     return T.StructType(
         [*landing_schema(spec.columns).fields, T.StructField("tenant", T.StringType()), T.StructField("batch", T.StringType())]
     )
