@@ -179,6 +179,13 @@ def test_packing_round_trip(spark, tokenizers_dir):
     assert found.sequence_id.nunique() <= 1.02 * found.length.sum() / 256 + 1
 
 
+def test_packing_spreads_repeated_rows(spark, tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 50)
+    found = packing.pack_documents(frame(spark, [(None, "same text")] * 600), f"{tokenizers_dir}/byte_bpe_50k.json").toPandas()
+    assert len(found) == 600
+    assert (found.sequence_id // 2**32).value_counts().max() < 150
+
+
 def test_best_fit_keeps_every_capacity():
     lengths = np.random.default_rng(6).integers(1, 101, 3000)
     sequence, _ = packing.best_fit(lengths, packing.Capacity(tokens=100, documents=3, attention=6000 + 4000))

@@ -200,5 +200,6 @@ def pack_documents(
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
         return rows.drop(columns="shard").assign(sequence_id=rows["shard"].astype("int64") * 2**32 + sequence, offset=offset)
 
-    dealt = parts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).cast("int")).repartition(shards, "shard")
+    # by place in the stored table, not by content, which would put all rows that repeat into one shard
+    dealt = parts.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).cast("int")).repartition(shards, "shard")
     return full.unionByName(dealt.groupBy("shard").applyInPandas(pack, f"{row}, sequence_id long, offset long"))
