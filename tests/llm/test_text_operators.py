@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import language, licenses, packing, secrets, token_counts, toxicity
 from tidemark.llm.decontamination import find_benchmark_passages
 from tidemark.llm.near_duplicates import near_duplicate_groups
-from tidemark.llm.neighbours import nearest_neighbours
+from tidemark.llm.neighbours import MultiIndex, learn_codes, nearest_neighbours
 from tidemark.llm.repeated_passages import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, score string, path int, band int, words int, block int"
@@ -137,6 +137,19 @@ def test_neighbours_match_a_full_search(spark):
     assert right >= 0.9 * 750
 
 
+@pytest.mark.parametrize("cosine", [0.0, 0.5, 0.7, 0.9])
+def test_neighbours_of_vectors_with_a_common_direction(cosine):
+    x = np.random.default_rng(9).standard_normal((6000, 128)) / np.sqrt(128)
+    x = np.sqrt(1 - cosine) * x + np.sqrt(cosine) * np.eye(128)[0]
+    x /= np.sqrt((x * x).sum(1))[:, None]
+    codes = learn_codes(x, 1.0)
+    index, right = MultiIndex(np.arange(len(x)), x, codes), 0
+    for q in range(0, len(x), 100):
+        best = [i for i in np.argsort(-(x @ x[q])) if i != q][:20]
+        right += len({*index.search(q, x[q], codes(x[q : q + 1], query=True)[0], 20)[0]} & {*best})
+    assert right >= 0.99 * 60 * 20
+
+
 @pytest.fixture
 def tokenizers_dir():
     return os.environ["TOKENIZER_DIR"]

@@ -8,12 +8,14 @@ ranked by the exact inner product.
 
 Vectors are dealt into blocks, and every block is searched for all queries, which come in
 groups. A query's radius follows from its own best matches: it covers the distances that codes
-of vectors as near as those have, all but about one in a thousand.
+of vectors as near as those have, all but about one in a thousand. Codes are made around the
+vectors' centre, so nearness is turned into an angle seen from there; how far codes stray from
+that angle is measured on the true neighbours within the sample.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ from tidemark.session import run_folder
 BITS, SUBSTRINGS = 64, 8
 #: Vectors that the rotation is learned on, about; vectors in a block, and queries in a group, on average.
 SAMPLE, BLOCK_VECTORS, GROUP_QUERIES = 20_000, 16_000, 1_000
+#: Vectors of the sample whose neighbours are searched in full, and the share of those that a radius must cover.
+MEASURED, COVERED = 500, 0.999
 
 _VALUES = np.arange(256, dtype=np.uint8)
 _NEAR = np.argsort(np.bitwise_count(_VALUES), kind="stable").astype(np.uint8)
@@ -34,11 +38,15 @@ _WITHIN = np.cumsum(np.bincount(np.bitwise_count(_VALUES)))
 
 @dataclass(frozen=True)
 class Codes:
-    """Centre and projection of the binary codes; the longest vector, which all are extended to."""
+    """Centre and projection of the binary codes; the longest vector, which all are extended to.
+
+    ``spread`` is how many standard deviations codes of neighbours may differ by beyond their angle.
+    """
 
     centre: np.ndarray
     projection: np.ndarray
     longest: float
+    spread: float = 3.0
 
     def extend(self, x: np.ndarray, query: bool = False) -> np.ndarray:
         """Vectors of one length whose cosine orders candidates like the inner product does."""
@@ -51,9 +59,37 @@ class Codes:
         """One row of eight bytes for each vector."""
         return np.packbits((self.extend(x, query) - self.centre) @ self.projection > 0, axis=1)
 
+    def expected(self, queries: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bits that codes of vectors with these inner products differ in, and their standard deviation.
+
+        The distance of two extended vectors follows from their inner product and is the same
+        from any centre; with the query's distance from the centre it gives the angle there.
+        """
+        apart = np.sqrt(np.maximum(0, 2 - 2 * scores / (self.longest * np.sqrt((queries * queries).sum(1)))))
+        away = np.sqrt(((self.extend(queries, query=True) - self.centre) ** 2).sum(1))
+        share = 2 * np.arcsin(np.minimum(1, apart / np.maximum(2 * away, 1e-300))) / np.pi
+        return BITS * share, np.sqrt(BITS * share * (1 - share) + 1)
+
 
-def learn_codes(sample: np.ndarray, longest: float, rounds: int = 30) -> Codes:
-    """Principal directions, rotated so that the sample lies close to the corners of a cube."""
+def _measured_spread(sample: np.ndarray, codes: Codes, k: int) -> float:
+    """The standard deviations that cover the code distances of nearly all true neighbours in the sample."""
+    k = min(k, len(sample) - 1)
+    if k < 1:
+        return codes.spread
+    asked = np.unique(np.linspace(0, len(sample) - 1, MEASURED).astype(int))
+    scores = sample[asked] @ sample.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    nearest = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    bits, deviation = codes.expected(sample[asked], np.take_along_axis(scores, nearest, 1).min(1))
+    words, own = codes(sample).view(np.uint64).ravel(), codes(sample[asked], query=True).view(np.uint64)
+    return float(np.quantile((np.bitwise_count(words[nearest] ^ own) - bits[:, None]) / deviation[:, None], COVERED))
+
+
+def learn_codes(sample: np.ndarray, longest: float, k: int = 20, rounds: int = 30) -> Codes:
+    """Principal directions, rotated so that the sample lies close to the corners of a cube.
+
+    The codes' spread is measured on the ``k`` nearest neighbours within the sample.
+    """
     draw = np.random.default_rng(5)
     plain = Codes(np.zeros(1), np.zeros((1, 1)), longest)
     x = plain.extend(sample)
@@ -70,7 +106,8 @@ def learn_codes(sample: np.ndarray, longest: float, rounds: int = 30) -> Codes:
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.where(turned @ rotation > 0, 1.0, -1.0).T @ turned)
         rotation = (left @ right).T
-    return Codes(centre, main @ rotation, longest)
+    codes = Codes(centre, main @ rotation, longest)
+    return replace(codes, spread=_measured_spread(sample, codes, k))
 
 
 class MultiIndex:
@@ -97,7 +134,7 @@ class MultiIndex:
 
     def search(self, query_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` nearest vectors found, nearest first, and their inner products; the query's own row is left out."""
-        radius, length = SUBSTRINGS, self.codes.longest * np.sqrt(query @ query)
+        radius = SUBSTRINGS
         while True:
             found = self.within(code, radius)
             found = found[self.ids[found] != query_id]
@@ -105,9 +142,8 @@ class MultiIndex:
             best = np.lexsort((self.ids[found], -score))[:k]
             needed = BITS
             if len(best) == k:
-                # the bits that codes of vectors as near as the k-th differ in, and three standard deviations more
-                share = np.arccos(np.clip(score[best[-1]] / length, -1, 1)) / np.pi
-                needed = min(BITS, int(BITS * share + 3 * np.sqrt(BITS * share * (1 - share))))
+                bits, deviation = self.codes.expected(query[None], score[best[-1:]])
+                needed = min(BITS, int(np.ceil(bits[0] + self.codes.spread * deviation[0])))
             if needed <= radius:
                 break
             radius = min(needed, radius + SUBSTRINGS)
@@ -140,7 +176,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_column: str
     rows = rows.where(F.size("vector") == usual.dimensions)
     share = int(1_000_000 * min(1.0, SAMPLE / usual.n))
     sample = rows.where(F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(1_000_000)) < share).orderBy("vec_id").select("vector").toPandas()["vector"]
-    codes = learn_codes(np.stack(sample) if len(sample) else np.eye(usual.dimensions), usual.longest)
+    codes = learn_codes(np.stack(sample) if len(sample) else np.eye(usual.dimensions), usual.longest, k)
 
     blocks, groups = -(-usual.n // BLOCK_VECTORS), max(1, -(-usual.queries // GROUP_QUERIES))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
