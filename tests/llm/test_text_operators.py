@@ -1,5 +1,6 @@
 """Corpus operators against brute force, over small rows built here and with odd rows among them."""
 
+import base64
 import hashlib
 import os
 import random
@@ -225,7 +226,6 @@ def test_languages(spark):
 
 def test_secrets():
     """All credentials here are made up for the test."""
-    import base64
     import json
 
     part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
@@ -245,6 +245,26 @@ def test_secrets():
     assert secrets.redact(text, secrets.find_secrets(text)) == "a [SECRET] b"
 
 
+@pytest.mark.parametrize("end", ["\n", "\\n", "\\r\\n", "\\\\n"])
+def test_private_keys_between_lines(end):
+    """The key is made up for the test."""
+    data = base64.b64encode(bytes([0x30, 6 * 18]) + (bytes([2, 16]) + b"\xff" * 16) * 6).decode()
+    key = end.join(["-----BEGIN RSA PRIVATE KEY-----", data[:64], data[64:], "-----END RSA PRIVATE KEY-----"])
+    text = f'{{"key": "{key}{end}"}}'
+    assert [text[s.start : s.end] for s in secrets.find_secrets(text) if s.kind == "key"] == [key]
+    slashes = text.replace("/", "\\/")
+    assert [s.kind for s in secrets.find_secrets(slashes) if s.kind == "key"] == ["key"]
+
+
+def test_private_keys_in_hex_of_either_case():
+    """The key is made up for the test."""
+    key = (bytes([0x30, 6 * 10]) + (bytes([2, 8]) + b"\x1a" * 8) * 6).hex()
+    for text in (key, key.upper(), key[:40].upper() + key[40:], "A" + key):
+        found = [s for s in secrets.find_secrets(f"key {text}.") if s.kind == "key"]
+        assert [s.end - s.start for s in found] == [len(key)]
+        assert secrets.redact(f"key {text}.", found) in ("key [SECRET].", "key A[SECRET].")
+
+
 def test_secret_rows(spark):
     rows = frame(spark, [(1, "a token=abcdefabcdefabcdef"), (1, "a token=abcdefabcdefabcdef"), (2, None), (3, "")])
     assert sorted((r.doc_id, len(r.secrets)) for r in secrets.scan_secrets(rows).collect()) == [(1, 2), (1, 2), (2, 0), (3, 0)]

@@ -5,8 +5,9 @@ long hexadecimal strings. Two more are candidates that are decoded before they a
 
 * ``token``: a signed token, whose first part must decode to a JSON header that names an
   algorithm, and whose second part to a JSON object;
-* ``key``: a private key in base64 or hex, bare or between BEGIN and END lines. It must parse
-  as one of the usual key encodings, with every nested length adding up.
+* ``key``: a private key in base64 or hex of either case, bare or between BEGIN and END lines,
+  whose ends may be escaped as in JSON. It must parse as one of the usual key encodings, with
+  every nested length adding up.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ _NAMES = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A)
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(rf"(?<![0-9a-f])[0-9a-f]{{{LEAST_HEX},}}")
+_HEX_KEY = re.compile(rf"(?<![0-9A-Fa-f])[0-9A-Fa-f]{{{LEAST_HEX},}}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
-_LINES = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+_LINES = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{48,}={0,2}")
 _SSH_START = b"openssh-key-v1\0"
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -45,8 +47,8 @@ class Span(NamedTuple):
 
 
 def _decode(text: str) -> bytes:
-    """Bytes of a base64 string in either alphabet, with or without padding; empty if it is none."""
-    text = re.sub(r"[\s=]+", "", text).translate({45: 43, 95: 47})
+    """Bytes of a base64 string in either alphabet, with or without padding and escapes; empty if it is none."""
+    text = re.sub(r"\\+[nrt]|\\+(?=/)|[\s=]+", "", text).translate({45: 43, 95: 47})
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -120,7 +122,8 @@ def find_secrets(text: str) -> list[Span]:
         spans += [Span("token", *m.span()) for m in _TOKEN.finditer(text) if _is_signed_token(m[1], m[2])]
     keys = [m.span() for m in _LINES.finditer(text) if is_private_key(_decode(m[1]))] if "PRIVATE KEY-----" in text else []
     bare = [m.span() for m in _ENCODED.finditer(text) if is_private_key(_decode(m[0]))]
-    bare += [(a, b) for a, b in hexes if (b - a) % 2 == 0 and is_private_key(bytes.fromhex(text[a:b]))]
+    either_case = dict.fromkeys([*(m.span() for m in _HEX_KEY.finditer(text)), *hexes])
+    bare += [(a, b) for a, b in either_case if (b - a) % 2 == 0 and is_private_key(bytes.fromhex(text[a:b]))]
     keys += [x for x in bare if not any(a < x[1] and x[0] < b for a, b in keys)]
     spans += [Span("key", *x) for x in keys]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
