@@ -277,6 +277,12 @@ def test_licenses(spark):
     assert found == {0: ["MIT"], 1: ["CC-BY-4.0"], 2: ["CC-BY-NC-4.0"], 3: [], 4: [], 5: []}
 
 
+@pytest.mark.parametrize("first, expected", [("All rights reserved.", "proprietary"), ("Released under the MIT License.", "MIT")])
+def test_licenses_beside_another_notice(first, expected):
+    text = f"{first} This work is licensed under a Creative Commons Attribution 4.0 International License."
+    assert [n.license for n in licenses.find_notices(text)] == [expected, "CC-BY-4.0"]
+
+
 def test_toxicity_tolerates_altered_insults(spark):
     """Sentences of neutral words; the toxic ones hold an insult."""
     draw = random.Random(8)

@@ -1,7 +1,7 @@
 """License notices in texts, found by conditional compression.
 
 A stretch of text around a cue word is compressed by itself and with each license's wordings as
-a raw zstandard dictionary. The licenses that save most are compared word by word; the one whose
+a raw zstandard dictionary. Every license that saves anything is compared word by word; the one whose
 wording differs least is reported, if the differences are few enough.
 """
 
@@ -39,8 +39,8 @@ WORDINGS = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "proprietary": ["All rights reserved."],
 }
-#: Characters on each side of a cue, licenses compared word by word, and the share of a wording's words that may differ.
-AROUND, COMPARED, MOST_DIFFERENT = 300, 3, 0.2
+#: Characters on each side of a cue, and the share of a wording's words that may differ.
+AROUND, MOST_DIFFERENT = 300, 0.2
 
 _CUE = re.compile(r"licen[sc]e|all rights reserved|permission is hereby granted|redistribution and use", re.I)
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -96,7 +96,9 @@ def find_notices(text: str) -> list[Notice]:
         block = text[start : cue.end() + AROUND]
         places = [(m.start() + start, m.end() + start, m[0].lower()) for m in _WORD.finditer(block)]
         best = None
-        for saved, name in savings(block)[:COMPARED]:
+        for saved, name in savings(block):
+            if saved <= 0:
+                break
             for wording in map(_words, WORDINGS[name]):
                 differ, first, last = _differences(wording, [w for _, _, w in places])
                 if differ <= MOST_DIFFERENT * len(wording) and places[first][0] <= cue.start() < places[last][1]:
