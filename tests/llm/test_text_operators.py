@@ -283,6 +283,37 @@ def test_licenses_beside_another_notice(first, expected):
     assert [n.license for n in licenses.find_notices(text)] == [expected, "CC-BY-4.0"]
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("Released under the ISC License.", ["ISC"]),
+        ("Released under the Sample License.", []),
+        ("Licensed under CC BY 3.0.", ["CC-BY-3.0"]),
+        ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        ("Distributed under the MIT license.", ["MIT"]),
+        ("This work is licensed under the GNU General Public License v2.0.", ["GPL-2.0"]),
+        ("Released under the GPLv3.", ["GPL-3.0"]),
+        *(
+            (
+                f"This {subject} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+                f"the Free Software Foundation; either version {version} of the License, or (at your option) any later version.",
+                [expected],
+            )
+            for subject, name, version, expected in [
+                ("program", "General Public License", "2", "GPL-2.0"),
+                ("program", "General Public License", "3", "GPL-3.0"),
+                ("library", "Lesser General Public License", "2.1", "LGPL-2.1"),
+                ("program", "Lesser General Public License", "3", "LGPL-3.0"),
+                ("library", "Library General Public License", "2", "LGPL-2.0"),
+                ("program", "Affero General Public License", "3", "AGPL-3.0"),
+            ]
+        ),
+    ],
+)
+def test_licenses_are_told_apart_by_name_and_version(text, expected):
+    assert [n.license for n in licenses.find_notices(text)] == expected
+
+
 def test_toxicity_tolerates_altered_insults(spark):
     """Sentences of neutral words; the toxic ones hold an insult."""
     draw = random.Random(8)

@@ -1,14 +1,15 @@
 """License notices in texts, found by conditional compression.
 
 A stretch of text around a cue word is compressed by itself and with each license's wordings as
-a raw zstandard dictionary. Every license that saves anything is compared word by word; the one whose
-wording differs least is reported, if the differences are few enough.
+a raw zstandard dictionary. Every license that saves anything is compared word by word; the one
+whose wording differs least is reported, if the differences are few enough. Words that name a
+license or its version must all be there, and no others of their kind among them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import cache
 from typing import NamedTuple
@@ -17,33 +18,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_TERMS = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+
+
+def _gnu(name: str, short: str, version: str, subject: str = "program") -> list[str]:
+    return [
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"under {short} {version}",
+        f"under the {short} {version}",
+        f"under the {short}v{version}",
+        f"This {subject} is free software: you can redistribute it and/or modify it " + _TERMS.format(name, version),
+    ]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    parts = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    found = {}
+    for code in ("BY", "BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        name = "-".join(["Attribution", *(parts[x] for x in code.split("-")[1:])])
+        for version, region in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+            found[f"CC-{code}-{version}"] = [f"Licensed under CC {code} {version}.", f"This work is licensed under a Creative Commons {name} {version} {region} License."]
+    return found
+
+
 #: Usual wordings of license notices.
 WORDINGS = {
+    "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "Released under the BSD License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation",
     ],
+    **_creative_commons(),
+    "CC0-1.0": ["Licensed under CC0 1.0.", "This work is licensed under a Creative Commons CC0 1.0 Universal License."],
+    "EPL-1.0": ["Made available under the terms of the Eclipse Public License v1.0."],
+    "EPL-2.0": ["Made available under the terms of the Eclipse Public License 2.0."],
+    "GPL-2.0": _gnu("General Public License", "GPL", "2"),
+    "GPL-3.0": _gnu("General Public License", "GPL", "3"),
+    "ISC": ["Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "LGPL-2.0": _gnu("Library General Public License", "LGPL", "2", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3", "library"),
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
+    "MPL-1.1": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "proprietary": ["All rights reserved."],
 }
 #: Characters on each side of a cue, and the share of a wording's words that may differ.
 AROUND, MOST_DIFFERENT = 300, 0.2
 
-_CUE = re.compile(r"licen[sc]e|all rights reserved|permission is hereby granted|redistribution and use", re.I)
-_WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_CUE = re.compile(r"licen[sc]e|all rights reserved|permission is hereby granted|permission to use|redistribution and use|\bunder (?:the )?(?:CC|[AL]?GPL)", re.I)
+_WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+#: Words that tell licenses apart, besides version numbers.
+_NAMES = frozenset(
+    "affero agpl apache attribution boost bsd cc cc0 commons eclipse gnu gpl isc lesser lgpl mit mozilla nc nd noncommercial noderivatives sa sharealike".split()
+)
+_VERSION = re.compile(r"([al]?gpl)?v?(\d{1,2}(?:\.\d+)?)")
 
 
 class Notice(NamedTuple):
@@ -64,16 +101,32 @@ def _compressors() -> dict:
     return {None: zstandard.ZstdCompressor(level=9)} | {name: zstandard.ZstdCompressor(level=9, dict_data=x) for name, x in raw.items()}
 
 
-@cache
+def _plain(word: str) -> str:
+    """A word in lower case; versions without a leading v or a final .0."""
+    word = word.lower()
+    version = _VERSION.fullmatch(word)
+    return (version[1] or "") + version[2].removesuffix(".0") if version else "noderivatives" if word == "noderivs" else word
+
+
 def _words(wording: str) -> list[str]:
-    return [w.lower() for w in _WORD.findall(wording)]
+    return [_plain(w) for w in _WORD.findall(wording)]
+
+
+def _naming(words: Iterable[str]) -> list[str]:
+    """The words that name a license or its version, in order."""
+    return [w for w in words if w in _NAMES or _VERSION.fullmatch(w)]
+
+
+@cache
+def _wordings() -> list[tuple[str, list[str], list[str]]]:
+    """Each wording's license, words, and naming words."""
+    return [(name, _words(x), _naming(_words(x))) for name, texts in WORDINGS.items() for x in texts]
 
 
-def savings(block: str) -> list[tuple[float, str]]:
-    """The share of a block's compressed size that each license's wordings save, most first."""
+def saving(block: str, license: str) -> float:
+    """The share of a block's compressed size that a license's wordings save."""
     data, tools = block.encode("utf-8", "surrogatepass"), _compressors()
-    plain = len(tools[None].compress(data))
-    return sorted(((1 - len(tools[name].compress(data)) / plain, name) for name in WORDINGS), key=lambda x: (-x[0], x[1]))
+    return 1 - len(tools[license].compress(data)) / len(tools[None].compress(data))
 
 
 def _differences(wording: list[str], found: list[str]) -> tuple[int, int, int]:
@@ -94,16 +147,20 @@ def find_notices(text: str) -> list[Notice]:
             continue
         start = max(0, cue.start() - AROUND, out[-1].end if out else 0)
         block = text[start : cue.end() + AROUND]
-        places = [(m.start() + start, m.end() + start, m[0].lower()) for m in _WORD.finditer(block)]
-        best = None
-        for saved, name in savings(block):
-            if saved <= 0:
-                break
-            for wording in map(_words, WORDINGS[name]):
-                differ, first, last = _differences(wording, [w for _, _, w in places])
-                if differ <= MOST_DIFFERENT * len(wording) and places[first][0] <= cue.start() < places[last][1]:
-                    found = (differ / len(wording), -len(wording), Notice(name, places[first][0], places[last][1], round(saved, 4), differ))
-                    best = min(best or found, found)
+        places = [(m.start() + start, m.end() + start, _plain(m[0])) for m in _WORD.finditer(block)]
+        words = [w for _, _, w in places]
+        named, saved, best = set(_naming(words)), {}, None
+        for name, wording, naming in _wordings():
+            if not named.issuperset(naming):
+                continue
+            if name not in saved:
+                saved[name] = saving(block, name)
+            if saved[name] <= 0:
+                continue
+            differ, first, last = _differences(wording, words)
+            if differ <= MOST_DIFFERENT * len(wording) and places[first][0] <= cue.start() < places[last][1] and _naming(words[first : last + 1]) == naming:
+                found = (differ / len(wording), -len(wording), Notice(name, places[first][0], places[last][1], round(saved[name], 4), differ))
+                best = min(best or found, found)
         if best:
             out.append(best[2])
     return out
