@@ -119,6 +119,17 @@ def test_benchmark_passages(spark):
     assert found[(6, 12)].n_near > 0 and found[(1, 13)].n_near == 0
 
 
+def test_benchmark_passages_with_changed_words(spark):
+    """Fifteen words, of which one in the middle is changed, or two at places that every window holds."""
+    words = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron".split()
+    changed = lambda *places: " ".join(f"other{k}" if k in places else w for k, w in enumerate(words))
+    rows = [(1, changed(7)), (2, changed(6, 8)), (3, changed(6, 7, 8)), (4, changed())]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    near = lambda rows: {r.doc_id: (r.n_hit, r.n_near) for r in find_benchmark_passages(frame(spark, rows), benchmark).collect()}
+    assert near(rows) == {1: (0, 6), 2: (0, 6), 3: (0, 0), 4: (15, 0)}
+    assert near(rows[:1]) == {1: (0, 6)}
+
+
 def test_neighbours_match_a_full_search(spark):
     draw = np.random.default_rng(3)
     x = draw.standard_normal((1500, 24)) * draw.uniform(0.5, 2, (1500, 1))
