@@ -336,3 +336,10 @@ def test_toxicity_tolerates_altered_insults(spark):
     texts = [sentence("idiot"), sentence("wor-th-less"), sentence("i d i o t"), sentence("disgustting"), sentence(), "", None]
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(frame(spark, enumerate(texts)), model).collect()}
     assert min(scores[k] for k in range(4)) > 0.7 and max(scores[k] for k in range(4, 7)) < 0.3
+
+
+def test_landmarks_count_equal_texts_once():
+    """One toxic text has many copies; its own words do not crowd out an insult that many texts hold."""
+    copied = " ".join(f"{a}{b}word" for a in "abcdefghij" for b in "klmnopqrst")
+    texts = [copied] * 300 + [f"idiot number {k}" for k in range(30)] + [f"friend number {k}" for k in range(300)]
+    assert toxicity.choose_landmarks(texts, np.array([1] * 330 + [0] * 300)) == ["idiot"]

@@ -126,11 +126,14 @@ def choose_landmarks(texts: Sequence[str], toxic: np.ndarray, count: int = LANDM
     """Words of three letters or more that mark a text as toxic, the surest first.
 
     A word qualifies if, at 2.5 standard errors below its share of toxic texts (the Wilson
-    bound), most texts that hold it are still toxic.
+    bound), most texts that hold it are still toxic. Equal texts count once, as toxic if any is.
     """
-    seen: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+    labels: dict[str, int] = {}
     for text, label in zip(texts, toxic):
-        seen[int(label)].update({w for w in re.split(r"\W+", text.lower()) if len(w) > 2})
+        labels[text] = max(labels.get(text, 0), int(label))
+    seen: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+    for text, label in labels.items():
+        seen[label].update({w for w in re.split(r"\W+", text.lower()) if len(w) > 2})
 
     def surest(word: str) -> float:
         p, n, z = seen[1][word], seen[1][word] + seen[0][word], 2.5
