@@ -1,6 +1,7 @@
 """Loads when nothing is new, when sources change shape, and when tables grow."""
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -19,7 +20,11 @@ from tidemark.sources.tables import STATUS_SCHEMA, read_source
 @pytest.fixture
 def clinic(data_root, scratch):
     """A copy of the smallest source tables that a test may change."""
-    return shutil.copytree(f"{data_root}/sf0.001", f"{scratch}/clinic", ignore=shutil.ignore_patterns("documents*", "embeddings*", "pages*"))
+    folder = f"{scratch}/clinic"
+    os.mkdir(folder)
+    for name in ("facility", "physician", "measurement", "processing_status", "table_mapping", "column_catalog"):
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", f"{folder}/{name}.parquet")
+    return folder
 
 
 def rewrite(spark, clinic, name, change):
