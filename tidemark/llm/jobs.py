@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import find_benchmark_passages
+from tidemark.llm.inner_products import largest_products
 from tidemark.llm.language import identify_language, learn_profiles
+from tidemark.llm.lexical_search import rank_documents
 from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.neighbours import nearest_neighbours
@@ -101,3 +103,16 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     model = learn_toxicity(documents.where(~held_out), _table(spark, source_dir, "labels").where(~held_out))
     return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def largest_embedding_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 largest inner products with other vectors, in steps of 1/64, for every vector whose id is divisible by 20."""
+    embeddings = _table(spark, source_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    return largest_products(embeddings.where(finite).select("vec_id", steps.alias("vector")), F.col("vec_id") % 20 == 0)
+
+
+def documents_for_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
