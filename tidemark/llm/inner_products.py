@@ -29,6 +29,7 @@ SAMPLE_NUMBERS = 250_000
 _QUERIES, _STEP = 256, 2048
 #: Rounding of rotated vectors, as a share of the product of both lengths; far above what doubles lose.
 _SLACK = 1e-9
+_LOWEST = np.iinfo(np.int64).min
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -45,48 +46,61 @@ def _best(query: np.ndarray, score: np.ndarray, found: np.ndarray, k: int) -> np
     return order[rank < k]
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors.astype(float) ** 2).sum(1))
+
+
+class Rotated:
+    """Vectors turned onto the axes, and the length of what lies beyond the first quarter of them."""
+
+    def __init__(self, vectors: np.ndarray, axes: np.ndarray):
+        turned = vectors @ axes
+        first = -(-turned.shape[1] // 4)
+        self.length = _lengths(vectors)
+        self.head, self.tail = turned[:, :first], turned[:, first:]
+        self.rest = _lengths(self.tail)
+
+
 class Block:
-    """Vectors in descending length, rotated, with the lengths of what lies beyond the first axes."""
+    """Vectors in descending length, which queries are held against."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray):
-        self.length = np.sqrt((vectors.astype(float) ** 2).sum(1))
-        order = np.lexsort((ids, -self.length))
-        self.ids, self.vectors, self.length = ids[order], vectors[order], self.length[order]
-        self.head, self.rest = split(self.vectors, axes)
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, least: np.ndarray, axes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The best ``k`` vectors, of those that score ``least`` or more, as places of queries, ids and scores."""
-        head, rest = split(queries, axes)
-        length, least = np.sqrt((queries.astype(float) ** 2).sum(1)), least.astype(float)
+        order = np.lexsort((ids, -_lengths(vectors)))
+        self.ids, self.vectors, self.axes = ids[order], vectors[order], axes
+        self.turned = Rotated(self.vectors, axes)
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, least: np.ndarray, last: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best ``k`` vectors of each query, as places of queries, ids and scores.
+
+        ``least`` and ``last`` are the score and the id of a query's ``k``-th best vector so far;
+        what comes after it is left out.
+        """
+        own, other = Rotated(queries, self.axes), self.turned
+        least, last = least.copy(), last.copy()
         query, found, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for a in range(0, len(self.ids), _STEP):
-            b = a + _STEP
-            reach = length * self.length[a] * (1 + _SLACK)
-            open_ = np.flatnonzero(reach >= least)
-            if not len(open_):
+            reach = own.length * other.length[a] * (1 + _SLACK)
+            rows = np.flatnonzero(reach >= least)
+            if not len(rows):
                 break
-            bound = head[open_] @ self.head[a:b].T + np.outer(rest[open_], self.rest[a:b])
-            row, column = np.nonzero(bound + _SLACK * reach[open_, None] >= least[open_, None])
-            row, column = open_[row], column + a
-            other = ids[row] != self.ids[column]
-            row, column = row[other], column[other]
-            exact = np.einsum("ij,ij->i", queries[row], self.vectors[column])
-            query, found, score = np.append(query, row), np.append(found, self.ids[column]), np.append(score, exact)
+            enough = least[rows, None] - _SLACK * reach[rows, None]
+            part = own.head[rows] @ other.head[a : a + _STEP].T
+            likely = part + own.rest[rows, None] * other.rest[a : a + _STEP] >= enough
+            some, columns = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
+            part = part[np.ix_(some, columns)] + own.tail[rows[some]] @ other.tail[a + columns].T
+            row, column = np.nonzero(part >= enough[some])
+            row, column = rows[some[row]], a + columns[column]
+            exact, id_ = np.einsum("ij,ij->i", queries[row], self.vectors[column]), self.ids[column]
+            kept = (ids[row] != id_) & ((exact > least[row]) | ((exact == least[row]) & (id_ <= last[row])))
+            query, found, score = np.append(query, row[kept]), np.append(found, id_[kept]), np.append(score, exact[kept])
             kept = _best(query, score, found, k)
             query, found, score = query[kept], found[kept], score[kept]
             full = np.flatnonzero(np.bincount(query, minlength=len(ids)) == k)
-            last = np.searchsorted(query, full, "right") - 1
-            least[full] = np.maximum(least[full], score[last])
+            end = np.searchsorted(query, full, "right") - 1
+            least[full], last[full] = score[end], found[end]
         return query, found, score
 
 
-def split(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first quarter of the rotated components, and the length of the rest."""
-    turned = vectors @ axes
-    first = -(-turned.shape[1] // 4)
-    return turned[:, :first], np.sqrt((turned[:, first:] ** 2).sum(1))
-
-
 def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "vector", block: int = BLOCK) -> DataFrame:
     """The ``k`` largest inner products of every query with other vectors: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -123,27 +137,28 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, id_colum
             ids, queries = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"))
             for a in range(0, len(ids), _QUERIES):
                 part = slice(a, a + _QUERIES)
-                query, _, score = seeds.search(ids[part], queries[part], np.full(len(ids[part]), -np.inf), axes, k)
-                least = np.full(len(ids[part]), np.iinfo(np.int64).min)
+                least, last = np.full(len(ids[part]), _LOWEST), np.full(len(ids[part]), _LOWEST)
+                query, found, score = seeds.search(ids[part], queries[part], least, last, k)
                 full = np.flatnonzero(np.bincount(query, minlength=len(least)) == k)
-                least[full] = score[np.searchsorted(query, full, "right") - 1]
-                length = np.sqrt((queries[part].astype(float) ** 2).sum(1))
-                wanted = [numbers[greatest * n * (1 + _SLACK) >= low] for n, low in zip(length, least)]
-                yield pa.RecordBatch.from_arrays([*batch.slice(a, _QUERIES).columns, pa.array(least), pa.array(wanted, pa.list_(pa.int32()))], ["vec_id", "vector", "least", "blocks"])
+                end = np.searchsorted(query, full, "right") - 1
+                least[full], last[full] = score[end], found[end]
+                wanted = [numbers[greatest * n * (1 + _SLACK) >= low] for n, low in zip(_lengths(queries[part]), least)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(a, _QUERIES).columns, pa.array(least), pa.array(last), pa.array(wanted, pa.list_(pa.int32()))], ["vec_id", "vector", "least", "last", "blocks"])
 
     slices = max(1, -(-asking // block))
-    queries = one.where("asks").select("vec_id", "vector").mapInArrow(visits, "vec_id long, vector array<long>, least long, blocks array<int>")
-    queries = queries.select("vec_id", "vector", "least", F.explode("blocks").alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(slices)).alias("slice"))
+    queries = one.where("asks").select("vec_id", "vector").mapInArrow(visits, "vec_id long, vector array<long>, least long, last long, blocks array<int>")
+    queries = queries.select("vec_id", "vector", "least", "last", F.explode("blocks").alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(slices)).alias("slice"))
     items = by_length.select("vec_id", "vector", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))).alias("slice"))
 
     def meet(items: pa.Table, queries: pa.Table) -> pa.Table:
         out = []
         if len(items) and len(queries):
             own = Block(items["vec_id"].to_numpy(), _matrix(items["vector"]), axes)
-            ids, asked, least = queries["vec_id"].to_numpy(), _matrix(queries["vector"]), queries["least"].to_numpy()
+            ids, least, last = (queries[c].to_numpy() for c in ("vec_id", "least", "last"))
+            asked = _matrix(queries["vector"])
             for a in range(0, len(ids), _QUERIES):
                 part = slice(a, a + _QUERIES)
-                query, found, score = own.search(ids[part], asked[part], least[part], axes, k)
+                query, found, score = own.search(ids[part], asked[part], least[part], last[part], k)
                 out.append(pa.table([ids[part][query], found, score], ["query_id", "vec_id", "score"]))
         return pa.concat_tables(out) if out else pa.table([pa.array([], pa.int64())] * 3, ["query_id", "vec_id", "score"])
 
