@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -235,6 +236,28 @@ def test_languages(spark):
     assert language.identify_language(frame(spark, [(1, "a")]).limit(0), profiles).count() == 0
 
 
+def test_ranked_ngrams_match_counts(monkeypatch):
+    """Small segments, so that texts are counted in several parts."""
+    monkeypatch.setattr(language, "SEGMENT", 50)
+    texts = [*made_up_texts(12, 20, words=60), None, "", "12", "Éa b", *mixed_texts(3, 40)]
+    code = lambda g: ord(g[0]) if len(g) == 1 else (ord(g[0]) << 21 | ord(g[1])) + (1 << 62) if len(g) == 2 else ord(g[0]) << 42 | ord(g[1]) << 21 | ord(g[2])
+    for text, found in zip(texts, language.ranked_ngrams(texts, 30), strict=True):
+        marked = "\0" + "\0".join("".join(c if c.isalpha() else " " for c in (text or "").lower()).split()) + "\0"
+        grams = [marked[k : k + n] for n in (1, 2, 3) for k in range(len(marked) - n + 1)]
+        counts = Counter(code(g) for g in grams if (len(g) < 3 and g.strip("\0")) or (len(g) == 3 and g[1] > "\0"))
+        assert found.tolist() == [c for c, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:30]]
+
+
+def test_language_samples_are_drawn_before_the_shuffle(spark):
+    texts = spark.createDataFrame([("en", "a text")], "lang string, text string")
+    plans = []
+    counted = type(texts).mapInArrow
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(texts), "mapInArrow", lambda frame, *a: plans.append(frame._jdf.queryExecution().executedPlan().toString()) or counted(frame, *a))
+        language.learn_profiles(texts)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_secrets():
     """All credentials here are made up for the test."""
     import json
