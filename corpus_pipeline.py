@@ -31,19 +31,19 @@ def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     Of rows that repeat a kept id, any one stays. Documents without an id are kept.
     """
     groups = near_duplicate_groups(docs).where(F.col("kept") & F.col("doc_id").isNotNull())
-    kept = stored(groups.groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated")), run_folder(spark, "kept"))
-    joined = docs.join(kept, "doc_id").select(*(docs[c] for c in docs.columns), "_repeated")
-    once = joined.where(~F.col("_repeated")).drop("_repeated")
-    repeated = joined.where("_repeated").drop("_repeated").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.where(F.col("doc_id").isNull()))
+    kept = stored(groups.groupBy(F.col("doc_id").alias("id")).agg((F.count("*") > 1).alias("repeated")), run_folder(spark, "kept"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
+    joined = rows.join(kept, "id")
+    once = joined.where(~F.col("repeated")).unionByName(joined.where("repeated").dropDuplicates(["id"]))
+    return once.select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    found = find_benchmark_passages(keyed, spark.read.parquet(table_path(source_dir, "benchmark")), id_column="_row")
-    leaks = found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(leaks, "_row", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text").alias("key")
+    found = find_benchmark_passages(docs.select(key, "text"), spark.read.parquet(table_path(source_dir, "benchmark")), id_column="key")
+    leaks = found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias("key")).distinct()
+    return docs.select(key, F.struct("*").alias("row")).join(leaks, "key", "left_anti").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
