@@ -186,10 +186,9 @@ def advance_checkpoint(status: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def publish_extract_view(
-    spark: SparkSession,
-    source_view: str,
-    status_view: str,
+def extract_view_sql(
+    source: str,
+    status: str,
     schema: str,
     table: str,
     cursor: str | None,
@@ -197,14 +196,8 @@ def publish_extract_view(
     json_columns: Sequence[str] = (),
     clamp_columns: Sequence[str] = (),
 ) -> str:
-    """Create or replace the view ``<schema>_<table>_vw`` over a source view.
-
-    The view is SQL text over the two names, so it resolves the status table at
-    each read: after the status table is replaced, the next read of the same view
-    returns the delta for the new checkpoints. Returns the view name.
-    """
-    name = f"{schema}_{table}_vw"
-    for ident in (schema, table, source_view, status_view, *columns):
+    """The query of a table's extract view, over the names of its source and of the status table."""
+    for ident in (schema, table, *source.split("."), *status.split("."), *columns):
         if not _IDENT.match(ident):
             raise ValueError(f"not a plain identifier: {ident!r}")
 
@@ -217,13 +210,33 @@ def publish_extract_view(
 
     select = ", ".join(expr(c) for c in columns)
     if cursor is None:
-        body = f"SELECT {select} FROM {source_view} t"
-    else:
-        body = (
-            f"SELECT {select} FROM {source_view} t "
-            f"LEFT JOIN (SELECT tenant, {STATUS_TS} FROM {status_view} "
-            f"WHERE schema_name = '{schema}' AND table_name = '{table}') s ON t.tenant = s.tenant "
-            f"WHERE s.{STATUS_TS} IS NULL OR t.`{cursor}` > s.{STATUS_TS}"
-        )
+        return f"SELECT {select} FROM {source} t"
+    return (
+        f"SELECT {select} FROM {source} t "
+        f"LEFT JOIN (SELECT tenant, {STATUS_TS} FROM {status} "
+        f"WHERE schema_name = '{schema}' AND table_name = '{table}') s ON t.tenant = s.tenant "
+        f"WHERE s.{STATUS_TS} IS NULL OR t.`{cursor}` > s.{STATUS_TS}"
+    )
+
+
+def publish_extract_view(
+    spark: SparkSession,
+    source_view: str,
+    status_view: str,
+    schema: str,
+    table: str,
+    cursor: str | None,
+    columns: Sequence[str],
+    json_columns: Sequence[str] = (),
+    clamp_columns: Sequence[str] = (),
+) -> str:
+    """Create or replace the session's view ``<schema>_<table>_vw`` over a source view.
+
+    The view is SQL text over the two names, so it resolves the status table at
+    each read: after the status table is replaced, the next read of the same view
+    returns the delta for the new checkpoints. Returns the view name.
+    """
+    name = f"{schema}_{table}_vw"
+    body = extract_view_sql(source_view, status_view, schema, table, cursor, columns, json_columns, clamp_columns)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body}")
     return name

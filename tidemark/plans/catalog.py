@@ -9,6 +9,7 @@ to the driver; the row data they describe never is.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -158,9 +159,14 @@ def column_specs(catalog: DataFrame) -> dict[tuple[str, str], tuple[ColumnSpec,
     }
 
 
-def table_specs(mapping: DataFrame, catalog: DataFrame, source_database: str) -> list[TableSpec]:
+def table_specs(
+    mapping: DataFrame, catalog: DataFrame, source_database: str, merge_keys: Mapping[tuple[str, str], Sequence[str]] | None = None
+) -> list[TableSpec]:
     """Resolve the mapping into full table specifications.
 
+    The catalog does not say what identifies a row. ``merge_keys`` names the key columns of
+    (schema, table) besides the tenant; a merge-loaded table that it leaves out has the key ``id``.
+
     Raises when a selected table has no catalog columns, since an unknown table
     must not turn into a load with no columns.
     """
@@ -170,7 +176,11 @@ def table_specs(mapping: DataFrame, catalog: DataFrame, source_database: str) ->
         key = (r.source_schema, r.source_table)
         if key not in columns:
             raise ValueError(f"table {r.source_schema}.{r.source_table} is not in the column catalog")
-        method, cursor = load_method_of([c.name for c in columns[key]])
+        names = [c.name for c in columns[key]]
+        method, cursor = load_method_of(names)
+        keys = tuple((merge_keys or {}).get(key, ("id",)))
+        if method == MERGE and (not keys or set(keys) - set(names)):
+            raise ValueError(f"{r.source_schema}.{r.source_table} needs merge keys among its columns, not {list(keys)}")
         specs.append(
             TableSpec(
                 schema=r.source_schema,
@@ -183,6 +193,7 @@ def table_specs(mapping: DataFrame, catalog: DataFrame, source_database: str) ->
                 target_database=r.target_database,
                 target_schema=r.target_schema,
                 target_table=r.target_table,
+                merge_keys=keys,
             )
         )
     targets = [(s.target_database, s.target_schema, s.target_table) for s in specs]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.plans.catalog import TableSpec
-from tidemark.plans.sync import Warehouse, extract_batch, landing_read_schema, refresh_consolidated
+from tidemark.plans.sync import Warehouse, change_landing, extract_batch, landing_read_schema, refresh_consolidated
 from tidemark.session import shared_dir
 
 REPAIR = "repair-"
@@ -44,5 +44,5 @@ def remove_deleted_rows(warehouse: Warehouse, spec: TableSpec, source: DataFrame
     keys = ["tenant", *spec.merge_keys]
     landed = warehouse.read_landing(spec).where(F.col("tenant").isin(list(spec.load_tenants))).select(*keys)
     deleted = landed.join(source.select(*keys), keys, "left_anti").checkpoint()
-    warehouse.landing(spec).upsert(deleted, 0, warehouse.row_schema(spec), lambda current, gone: current.join(gone, keys, "left_anti"))
+    change_landing(warehouse, spec, deleted, 0, lambda current, gone: current.join(gone, keys, "left_anti"))
     return refresh_consolidated(warehouse, spec)

@@ -35,7 +35,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs(spark, path)
     return fs.exists(jpath)
 
@@ -58,7 +58,7 @@ class VersionedTable:
         found = []
         for name in _child_dirs(self.spark, self.path):
             if name.startswith("v=") and name[2:].isdigit():
-                if _exists(self.spark, f"{self.path}/{name}/{SUCCESS}"):
+                if folder_exists(self.spark, f"{self.path}/{name}/{SUCCESS}"):
                     found.append(int(name[2:]))
         return sorted(found)
 
@@ -66,6 +66,10 @@ class VersionedTable:
         taken = [int(n[2:]) for n in _child_dirs(self.spark, self.path) if n.startswith("v=") and n[2:].isdigit()]
         return max(taken, default=0) + 1
 
+    def versions_after(self, version: int) -> list[int]:
+        """Committed versions newer than the given one, oldest first."""
+        return [v for v in self._versions() if v > version]
+
     def current_version(self) -> int | None:
         versions = self._versions()
         return versions[-1] if versions else None
@@ -101,7 +105,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         # Dynamic partition overwrite commits partition folders without a root marker.
-        return _exists(self.spark, self.path)
+        return folder_exists(self.spark, self.path)
 
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others stay."""
@@ -178,15 +182,31 @@ class BucketedTable:
         wanted = max(1, -(-(held + new_rows) // self.ROWS_PER_BUCKET))
         return wanted if count is None or wanted > self.GROWTH * count else count
 
-    def upsert(self, changed: DataFrame, new_rows: int, schema, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``changed`` touches with ``merge(their current rows, changed)``."""
+    def upsert(
+        self,
+        changed: DataFrame,
+        new_rows: int,
+        schema,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        note: Callable[[DataFrame], int] | None = None,
+    ) -> None:
+        """Replace the buckets that ``changed`` touches with ``merge(their current rows, changed)``.
+
+        ``note`` gets the current rows before anything is replaced; its number is kept with the new version.
+        """
         buckets = self.bucket_count(new_rows)
         if self._load()[0] in (None, buckets):
             touched = sorted(r[0] for r in changed.select(self.bucket_of(buckets)).distinct().collect())
             current = self.read(schema, touched)
         else:
             touched, current = list(range(buckets)), self.read(schema)
-        self.upsert_buckets(merge(current, changed), touched, buckets)
+        number = note(current) if note and touched else None
+        self.upsert_buckets(merge(current, changed), touched, buckets, number)
+
+    def note(self, version: int | None = None) -> int | None:
+        """The number kept with a version (the newest, unless given); None if there is none."""
+        row = self.manifest.read(version).first() if self.manifest.exists() else None
+        return row.note if row else None
 
     def bucket_of(self, buckets: int):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
@@ -194,15 +214,19 @@ class BucketedTable:
     def exists(self) -> bool:
         return self.manifest.exists()
 
+    def folders(self, buckets: list[int] | None = None) -> list[str]:
+        """Where the rows lie (those of the given buckets only, when listed)."""
+        _, entries = self._load()
+        return [f for b, f in sorted(entries.items()) if buckets is None or b in buckets]
+
     def read(self, schema, buckets: list[int] | None = None) -> DataFrame:
         """The table's rows (of the given buckets only, when listed)."""
-        _, entries = self._load()
-        folders = [f for b, f in sorted(entries.items()) if buckets is None or b in buckets]
+        folders = self.folders(buckets)
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def upsert_buckets(self, new_rows: DataFrame, touched: list[int], buckets: int) -> None:
+    def upsert_buckets(self, new_rows: DataFrame, touched: list[int], buckets: int, note: int | None = None) -> None:
         """Replace the touched buckets with ``new_rows`` (their complete new contents)."""
         if not touched:
             return
@@ -213,11 +237,11 @@ class BucketedTable:
         count, entries = self._load()
         entries = entries if count == buckets else {}
         for b in touched:
-            if _exists(self.spark, f"{folder}/{self.BUCKET}={b}"):
+            if folder_exists(self.spark, f"{folder}/{self.BUCKET}={b}"):
                 entries[b] = f"{folder}/{self.BUCKET}={b}"
             else:
                 entries.pop(b, None)
         manifest = self.spark.createDataFrame(
-            [(b, f, buckets) for b, f in sorted(entries.items())], "bucket int, folder string, buckets int"
+            [(b, f, buckets, note) for b, f in sorted(entries.items())], "bucket int, folder string, buckets int, note long"
         ).coalesce(1)
         self.manifest.write(manifest)

@@ -2,8 +2,12 @@
 
 For each table the run reads the current checkpoints, extracts one batch covering
 all of the table's load tenants in a single scan, lands it, and only then writes the
-advanced checkpoints. After every table is loaded, the consolidated tables whose
-landing tables changed are rebuilt.
+advanced checkpoints. After every table is loaded, consolidated tables are refreshed:
+those of merge-loaded tables from the rows that changed, the others as a whole if their
+landing tables changed.
+
+Each table's columns are recorded with its first load. When they change, its landing
+tables are created anew and loaded completely, whatever their checkpoints.
 
 Load methods:
 
@@ -24,8 +28,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +39,16 @@ from pyspark.sql import types as T
 
 from tidemark.operators import extract as ex
 from tidemark.operators.conform import conform_types, landing_schema
-from tidemark.operators.consolidate import consolidate
+from tidemark.operators.consolidate import binary_uuids, consolidate
 from tidemark.operators.merge import upsert
 from tidemark.plans.catalog import FULL, INCREMENTAL, MERGE, TableSpec
-from tidemark.plans.store import BucketedTable, PartitionedTable, VersionedTable
+from tidemark.plans.consolidated import HOLDERS, CountedTable
+from tidemark.plans.store import BucketedTable, PartitionedTable, VersionedTable, folder_exists
 from tidemark.sources.tables import STATUS_SCHEMA
 
+if TYPE_CHECKING:
+    from tidemark.plans.names import CatalogNames
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("tenant", T.StringType()),
@@ -84,9 +94,41 @@ class Warehouse:
         # Hash buckets of a new merge landing table (default: sized from its first batch);
         # a merge rewrites only the buckets its batch touches.
         self.merge_buckets = merge_buckets
+        self._generations: dict[tuple[str, str], int] = {}
+
+    def _columns(self, spec: TableSpec) -> VersionedTable:
+        """The record of a table's landing columns and of how often its landing table was created."""
+        return VersionedTable(self.spark, f"{self.root}/columns/{self.source_database}_{spec.schema}/{spec.table}")
+
+    def generation(self, spec: TableSpec) -> int:
+        """How often the table's landing table has been created."""
+        key = (spec.schema, spec.table)
+        if key not in self._generations:
+            record = self._columns(spec)
+            self._generations[key] = record.read().first().generation if record.exists() else 1
+        return self._generations[key]
+
+    def columns_changed(self, spec: TableSpec) -> bool:
+        """Whether the landing table was loaded with other columns than ``spec`` has."""
+        record = self._columns(spec)
+        return record.exists() and record.read().first().columns != _column_list(spec)
+
+    def create_anew(self, spec: TableSpec) -> None:
+        """From now on, this object reads and writes a new landing table; others follow with :meth:`record_columns`."""
+        key = (spec.schema, spec.table)
+        self._generations[key] = self.generation(spec) + 1
+        while folder_exists(self.spark, self.landing_path(spec)):
+            self._generations[key] += 1
+
+    def record_columns(self, spec: TableSpec) -> None:
+        """Record the columns and the landing table that a finished load has left."""
+        record, row = self._columns(spec), (self.generation(spec), _column_list(spec))
+        if not record.exists() or tuple(record.read().first()) != row:
+            record.write(self.spark.createDataFrame([row], "generation int, columns string").coalesce(1))
 
     def landing_path(self, spec: TableSpec) -> str:
-        return f"{self.root}/landing/{self.source_database}_{spec.schema}/{spec.table}"
+        path = f"{self.root}/landing/{self.source_database}_{spec.schema}/{spec.table}"
+        return path if self.generation(spec) == 1 else f"{path}-{self.generation(spec)}"
 
     def landing(self, spec: TableSpec):
         if spec.load_method == MERGE:
@@ -106,8 +148,18 @@ class Warehouse:
     def status(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/status/checkpoints")
 
-    def consolidated(self, spec: TableSpec) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{spec.target_database}/{spec.target_schema}/{spec.target_table}")
+    def changes(self, spec: TableSpec) -> VersionedTable:
+        """For each merge, the landing rows that it added (1) and removed (-1), in column ``HOLDERS``."""
+        return VersionedTable(self.spark, f"{self.landing_path(spec)}/_changes")
+
+    def consolidated(self, spec: TableSpec) -> VersionedTable | CountedTable:
+        """The consolidated table; that of a merge-loaded table is counted, and separate for each set of settings."""
+        path = f"{self.root}/{spec.target_database}/{spec.target_schema}/{spec.target_table}"
+        if spec.load_method != MERGE:
+            return VersionedTable(self.spark, path)
+        schema = binary_uuids(self.spark.createDataFrame([], landing_schema(spec.columns)), _uuid_columns(spec)).schema
+        settings = hashlib.sha256(f"{self.landing_path(spec)}\n{_settings(spec)}".encode()).hexdigest()[:12]
+        return CountedTable(self.spark, f"{path}/{settings}", spec.merge_keys, schema)
 
     def read_landing(self, spec: TableSpec) -> DataFrame:
         """All tenants' landing rows of a table: tenant plus the landing columns."""
@@ -129,6 +181,19 @@ class Warehouse:
         return self.spark.createDataFrame([], STATUS_SCHEMA)
 
 
+def _column_list(spec: TableSpec) -> str:
+    return json.dumps([[c.name, c.landing_type] for c in spec.columns])
+
+
+def _uuid_columns(spec: TableSpec) -> list[str]:
+    return [c.name for c in spec.columns if c.as_binary]
+
+
+def _settings(spec: TableSpec) -> str:
+    """What a consolidated table depends on besides the landing rows."""
+    return json.dumps([_column_list(spec), _uuid_columns(spec), spec.consolidate_tenants])
+
+
 def extract_batch(source: DataFrame, spec: TableSpec, ckpts: Mapping[str, dt.datetime | None]) -> DataFrame:
     """The rows a load takes from a source table, in landing types."""
     rows = ex.extract_delta(source, spec.cursor, dict(ckpts), spec.load_tenants)
@@ -165,11 +230,7 @@ BatchStats = dict[str, tuple[int, dt.datetime | None]]
 
 
 def land_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Recreate the landing tables of ``spec``'s load tenants from ``rows``, in landing types.
-
-    The landing table of an incremental load only ever grows, so it can be created this way
-    but not replaced.
-    """
+    """Recreate the landing tables of ``spec``'s load tenants from ``rows``, in landing types."""
     mine = F.col("tenant").isin(list(spec.load_tenants))
     batch = conform_types(rows.where(mine), spec.columns)
     landing = warehouse.landing(spec)
@@ -179,10 +240,13 @@ def land_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
         new = batch.select("tenant", *spec.column_names)
         buckets = landing.bucket_count(new.count())
         landing.upsert_buckets(warehouse.read_landing(spec).where(~mine).unionByName(new), list(range(buckets)), buckets)
-    elif landing.exists():
-        raise ValueError(f"{spec.schema}.{spec.table} is loaded incrementally and has rows already")
     else:
+        if landing.exists():
+            others = landing.read(landing_read_schema(spec)).where(~mine)
+            warehouse.create_anew(spec)
+            warehouse.landing(spec).overwrite_partitions(others)
         load_append(warehouse, spec, batch, {t: None for t in spec.load_tenants})
+        warehouse.record_columns(spec)
 
 
 def stage_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> DataFrame:
@@ -224,6 +288,26 @@ def load_append(
     return _tenant_stats(rows.where(_written_batches(ckpts)), spec.cursor), landed
 
 
+def change_landing(
+    warehouse: Warehouse, spec: TableSpec, changed: DataFrame, new_rows: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Replace the merge landing rows that have a key of ``changed`` by ``merge(these rows, changed)``.
+
+    If the table is consolidated, the rows added and removed are stored first. The landing
+    table's new version then names them, so they count exactly if that version does.
+    """
+    columns = warehouse.row_schema(spec).fieldNames()
+    keys = ["tenant", *spec.merge_keys]
+
+    def log(current: DataFrame) -> int:
+        held = current.join(changed.select(*keys).distinct(), keys, "left_semi").select(*columns)
+        after = merge(held, changed).select(*columns, F.lit(1).alias(HOLDERS))
+        both = after.unionByName(held.withColumn(HOLDERS, F.lit(-1)))
+        return warehouse.changes(spec).write(both.groupBy(*columns).agg(F.sum(HOLDERS).alias(HOLDERS)).where(F.col(HOLDERS) != 0))
+
+    warehouse.landing(spec).upsert(changed, new_rows, warehouse.row_schema(spec), merge, log if spec.consolidate_tenants else None)
+
+
 def load_merge(
     warehouse: Warehouse, spec: TableSpec, batch: DataFrame
 ) -> tuple[BatchStats, Counts]:
@@ -235,7 +319,7 @@ def load_merge(
     extracted = _tenant_stats(staged, spec.cursor)
     if extracted:
         merge = lambda current, new: upsert(current, new, ["tenant", *spec.merge_keys], [spec.cursor])
-        warehouse.landing(spec).upsert(staged, sum(n for n, _ in extracted.values()), warehouse.row_schema(spec), merge)
+        change_landing(warehouse, spec, staged, sum(n for n, _ in extracted.values()), merge)
     mine = F.col("tenant").isin(list(spec.load_tenants))
     landed = {t: n for t, (n, _) in _tenant_stats(warehouse.read_landing(spec).where(mine), None).items()}
     return extracted, landed
@@ -249,10 +333,18 @@ def load_table(
     initial_status: DataFrame | None = None,
     stop_before_status: bool = False,
 ) -> list[LoadResult]:
-    """Load one table for all its load tenants and advance their checkpoints; return per-tenant results."""
+    """Load one table for all its load tenants and advance their checkpoints; return per-tenant results.
+
+    If the table's columns changed since its last load, new landing tables are loaded from all
+    source rows. They take the old ones' place once data and checkpoints are written, so a run
+    that stops before starts over. Rows of tenants that are not loaded stay behind.
+    """
     tenants = list(spec.load_tenants)
     if not tenants:
         return []
+    if warehouse.columns_changed(spec):
+        warehouse.create_anew(spec)
+        checkpoints = {}
     if spec.load_method == FULL:
         ckpts = {t: None for t in tenants}
     else:
@@ -284,6 +376,7 @@ def load_table(
         moved = [(spec.schema, spec.table, t, ts) for t, ts in high_water.items()]
         updates = warehouse.spark.createDataFrame(moved, STATUS_SCHEMA).withColumnRenamed(ex.STATUS_TS, "_new")
         warehouse.status.write(ex.advance_checkpoint(warehouse.read_status(initial_status), updates))
+    warehouse.record_columns(spec)
     return results
 
 
@@ -308,19 +401,40 @@ def landing_read_schema(spec: TableSpec) -> T.StructType:
     )
 
 
+def _refresh_merged(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """Bring a merge-loaded table's consolidated table up to date with its landing table.
+
+    Applies the recorded changes of every landing version since the last refresh, in order. A
+    version without such a record (a landing table created in one go) is compared as a whole.
+    """
+    landing, target = warehouse.landing(spec), warehouse.consolidated(spec)
+    mine = F.col("tenant").isin(list(spec.consolidate_tenants))
+    form = lambda rows: binary_uuids(rows.where(mine).select(*spec.column_names, HOLDERS), _uuid_columns(spec))
+    notes = {v: landing.note(v) for v in landing.manifest.versions_after(target.applied())}
+    if None in notes.values():
+        rows = form(warehouse.read_landing(spec).withColumn(HOLDERS, F.lit(1)))
+        target.apply(rows.unionByName(target.read_counted().select(*target.columns, (-F.col(HOLDERS)).alias(HOLDERS))), max(notes))
+    else:
+        for version, change in notes.items():
+            target.apply(form(warehouse.changes(spec).read(change)), version)
+    return target.read()
+
+
 def refresh_consolidated(warehouse: Warehouse, spec: TableSpec) -> DataFrame | None:
-    """Rebuild one consolidated table from its tenants' landing tables (skipped for an empty list).
+    """Bring one consolidated table up to date with its tenants' landing tables (skipped for an empty list).
 
-    Each version is recorded with a digest of the landing files and settings it was built from.
-    While these stay the same, the table is left as it is. The record follows the data, so a
+    That of a merge-loaded table takes over the rows that changed. Others are rebuilt: each
+    version is recorded with a digest of the landing files and settings it was built from, and
+    while these stay the same, the table is left as it is. The record follows the data, so a
     stop between the two only means one refresh more.
     """
     if not spec.consolidate_tenants:
         return None
-    uuid_cols = [c.name for c in spec.columns if c.as_binary]
-    table = consolidate(warehouse.read_landing(spec), spec.consolidate_tenants, uuid_cols, spec.column_names)
+    if spec.load_method == MERGE:
+        return _refresh_merged(warehouse, spec)
+    table = consolidate(warehouse.read_landing(spec), spec.consolidate_tenants, _uuid_columns(spec), spec.column_names)
     target = warehouse.consolidated(spec)
-    source = hashlib.sha256("\n".join([*sorted(warehouse.read_landing(spec).inputFiles()), *spec.consolidate_tenants]).encode()).hexdigest()
+    source = hashlib.sha256("\n".join([*sorted(warehouse.read_landing(spec).inputFiles()), _settings(spec)]).encode()).hexdigest()
     record = VersionedTable(warehouse.spark, f"{target.path}/_built_from")
     built = record.read().first() if record.exists() else None
     if built is None or (built.version, built.source) != (target.current_version(), source):
@@ -335,9 +449,12 @@ def sync_tables(
     sources: Mapping[tuple[str, str], DataFrame],
     initial_status: DataFrame | None = None,
     stop_before_status: tuple[str, str] | None = None,
+    names: CatalogNames | None = None,
 ) -> DataFrame:
     """Load every table of ``specs`` for its load tenants, then refresh consolidated tables.
 
+    ``names`` makes all tables available in the catalog and keeps the names current.
+
     Returns one summary row per (tenant, schema, table) loaded. Raises on a repeated
     status key, on a source lacking catalog columns, and ``SyncInterrupted`` when
     told to stop before a table's status write.
@@ -356,6 +473,8 @@ def sync_tables(
         results.extend(load_table(warehouse, spec, sources[key], checkpoints[key], initial_status, stop_before_status == key))
     for spec in specs:
         refresh_consolidated(warehouse, spec)
+    if names is not None:
+        names.publish(specs, initial_status)
     rows = [
         (r.tenant, r.schema, r.table, r.load_method, r.rows_extracted, r.rows_landed, r.checkpoint_before, r.checkpoint_after)
         for r in results
