@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from tidemark.jobs import upkeep
+from tidemark.jobs.history import incremental_rounds_missed_rows
 from tidemark.jobs.metadata import clinic_specs
 from tidemark.operators.consolidate import consolidate
 from tidemark.plans import sync as plans
@@ -92,3 +93,11 @@ def test_changed_columns_reload_everything(spark, data_root, scratch):
         assert rows_of(kept.read_landing(spec)) == rows_of(fresh.read_landing(spec))
         assert rows_of(kept.read_status(None)) == rows_of(fresh.read_status(None))
         assert rows_of(kept.consolidated(spec).read()) == rows_of(fresh.consolidated(spec).read())
+
+
+def test_backfill(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    got = upkeep.backfill_missed_measurements(spark, folder)
+    key = lambda rows: sorted((r.tenant, str(r.id)) for r in rows)
+    assert key(got.where("backfilled").collect()) == key(incremental_rounds_missed_rows(spark, folder).collect())
+    assert key(got.collect()) == key(spark.read.parquet(f"{folder}/measurement.parquet").select("tenant", "id").collect())

@@ -69,3 +69,13 @@ def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]])
             col = col.cast(dst_type)
         out.append(col.alias(dst))
     return df.select(*out)
+
+
+def restore_array(rows: DataFrame, column: str, array_type: str, unreadable: str) -> DataFrame:
+    """Read a column's JSON text back into an array; ``unreadable`` tells where the text is not valid JSON.
+
+    Such a value becomes NULL, as NULL text does, but only the former counts as unreadable.
+    """
+    readable = F.try_parse_json(column).isNotNull()
+    value = F.when(readable, F.from_json(column, array_type))
+    return rows.withColumn(unreadable, F.col(column).isNotNull() & ~readable).withColumn(column, value)

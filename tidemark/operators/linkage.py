@@ -19,11 +19,12 @@ from tidemark.operators.components import connected_components
 def connected_labels(records: DataFrame, record_id: str, key_columns: Sequence[str]) -> DataFrame:
     """``record_id`` with ``label``: the smallest ``record_id`` reachable through shared non-NULL keys.
 
-    ``records`` has one row per record with a string ``record_id`` and the key columns.
+    ``records`` has a string ``record_id`` and the key columns. A record may have several rows, each
+    with keys of its own.
     """
     keys = F.array(*[F.struct(F.lit(k).alias("name"), F.col(k).cast("string").alias("value")) for k in key_columns])
-    held = records.select(F.col(record_id).alias("_record"), F.inline(keys)).where(F.col("value").isNotNull())
+    held = records.select(F.col(record_id).alias("_record"), F.inline(keys)).where(F.col("value").isNotNull()).distinct()
     smallest = held.groupBy("name", "value").agg(F.min("_record").alias("_first"))
     links = held.join(smallest, ["name", "value"]).select("_record", "_first")
     components = connected_components(links, "_record", "_first").withColumnRenamed("node", record_id)
-    return records.select(record_id).join(components, record_id, "left").select(record_id, F.coalesce("component", record_id).alias("label"))
+    return records.select(record_id).distinct().join(components, record_id, "left").select(record_id, F.coalesce("component", record_id).alias("label"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.compare import differing_ranges, key_range
 from tidemark.plans.catalog import TableSpec
 from tidemark.plans.sync import Warehouse, change_landing, extract_batch, landing_read_schema, refresh_consolidated
 from tidemark.session import shared_dir
@@ -21,15 +22,19 @@ REPAIR = "repair-"
 def add_missing_rows(warehouse: Warehouse, spec: TableSpec, source: DataFrame) -> DataFrame:
     """Append the load tenants' source rows that an incrementally loaded table lacks.
 
-    A row that the source holds n times ends up n times in the landing table. The missing rows
+    A row that the source holds n times ends up n times in the landing table. Only rows in ranges
+    of keys on which the two differ are compared one by one. The missing rows
     are staged, then appended as a batch of their own. Returns all landing rows, with
     ``backfilled`` true for those that any repair has added.
     """
     rows = extract_batch(source, spec, {}).select("tenant", *spec.column_names)
     stage, landing = warehouse.stage(spec), warehouse.landing(spec)
-    version = stage.write(rows.exceptAll(warehouse.read_landing(spec)))
+    shared_dir(warehouse.spark)
+    source_rows, landed_rows = differing_ranges(rows, warehouse.read_landing(spec), [F.col("tenant"), *map(key_range, spec.merge_keys)])
+    version = stage.write(source_rows.exceptAll(landed_rows))
     missing = stage.read(version, warehouse.row_schema(spec))
     landing.overwrite_partitions(missing.withColumn("batch", F.lit(f"{REPAIR}{version}")))
+    refresh_consolidated(warehouse, spec)
     landed = landing.read(landing_read_schema(spec))
     return landed.select("tenant", *spec.column_names, F.col("batch").startswith(REPAIR).alias("backfilled"))
 
