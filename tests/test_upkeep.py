@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from tidemark.jobs import upkeep
 from tidemark.jobs.history import incremental_rounds_missed_rows
+from tidemark.jobs.linkage import people
 from tidemark.jobs.metadata import clinic_specs
 from tidemark.operators.consolidate import consolidate
 from tidemark.plans import sync as plans
@@ -101,3 +102,16 @@ def test_backfill(spark, data_root):
     key = lambda rows: sorted((r.tenant, str(r.id)) for r in rows)
     assert key(got.where("backfilled").collect()) == key(incremental_rounds_missed_rows(spark, folder).collect())
     assert key(got.collect()) == key(spark.read.parquet(f"{folder}/measurement.parquet").select("tenant", "id").collect())
+
+
+def test_take_over(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    physician, intake = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("physician", "physician_intake"))
+    rows = upkeep.take_over_clinics(spark, folder).collect()
+    person = {(r.tenant, r.id): r.person_id for r in people(physician, intake).collect()}
+    held = {(r.tenant, r.id) for r in physician.collect()}
+    assert {(r.tenant, r.id) for r in rows if not r.taken_over} == held
+    added = [(r.tenant, person[r.tenant, r.id]) for r in rows if r.taken_over]
+    listed = {(t, person[t, i]) for t, i in held}
+    wanted = {(r.tenant, person[r.tenant, r.id]) for r in intake.collect()}
+    assert len(added) == len(set(added)) > 0 and set(added) == wanted - listed

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.history import current_physicians
+from tidemark.operators.similar import normalized, similar_texts
 from tidemark.sources.tables import read_source
 
 DUPLICATE_MEASUREMENT_ROWS_SQL = """
@@ -153,3 +154,32 @@ def facility_active_roster(spark: SparkSession, source_dir: str) -> DataFrame:
     return fac.join(active, ["tenant", "facility_id"], "left").select(
         "tenant", "facility_id", "code", F.coalesce("active_physicians", F.lit(0)).cast("long").alias("active_physicians")
     )
+
+
+MATCH_SIMILAR_FACILITIES_SQL = """
+WITH described AS (
+  SELECT DISTINCT id, trim(regexp_replace(lower(description), '\\s+', ' ', 'g')) AS text FROM facility
+), pieces AS (
+  SELECT id, text, list_distinct(list_transform(range(1, greatest(length(text) - 2, 1) + 1), lambda k: substring(text, k, 3))) AS grams
+  FROM described WHERE text <> ''
+)
+SELECT a.id AS facility_a, b.id AS facility_b,
+       max(len(list_intersect(a.grams, b.grams)) / len(list_distinct(list_concat(a.grams, b.grams)))) AS similarity
+FROM pieces a JOIN pieces b ON a.id < b.id GROUP BY ALL HAVING similarity >= 0.7
+"""
+
+
+def match_similar_facilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of facility ids whose descriptions share at least 70 percent of their trigrams.
+
+    Descriptions are compared once each, however many facilities have them.
+    """
+    facility = read_source(spark, source_dir, "facility")
+    described = facility.select("id", normalized(F.col("description")).alias("text")).where("text IS NOT NULL").distinct()
+    texts = described.select("text").distinct()
+    pairs = similar_texts(texts, "text", 70)
+    same = texts.select(F.col("text").alias("a"), F.col("text").alias("b"), F.lit(1.0).alias("similarity"))
+    left = described.select(F.col("id").alias("x"), F.col("text").alias("a"))
+    right = described.select(F.col("id").alias("y"), F.col("text").alias("b"))
+    met = pairs.unionByName(same).join(left, "a").join(right, "b").where(F.col("x") != F.col("y"))
+    return met.groupBy(F.least("x", "y").alias("facility_a"), F.greatest("x", "y").alias("facility_b")).agg(F.max("similarity").alias("similarity"))
