@@ -1,10 +1,10 @@
 """Token counts of whole texts, from a table of frequent words and a cache for the others.
 
 The tokenizer never joins characters across the start of a word (a blank after something
-else), so a text's count is the sum of its words' counts. A first pass finds the frequent
-words of all documents, and their counts are broadcast as one compact table. The second pass
+else), so a text's count is the sum of its words' counts. A bounded sample of documents shows
+which words are frequent, and their counts are broadcast as one compact table. Each task then
 looks every word up there, then in its worker's cache, and encodes only what both lack. Words
-are never shuffled: the first pass sends a bounded list of the most frequent ones per task.
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words in the broadcast table, words that one task reports for it, and words a task counts at once.
-FREQUENT_WORDS, REPORTED_WORDS, COUNTED_WORDS = 50_000, 5_000, 200_000
+#: Words in the broadcast table, and words that one task reports for it and counts at once.
+FREQUENT_WORDS, REPORTED_WORDS, COUNTED_WORDS = 50_000, 50_000, 200_000
+#: Documents in which frequent words are looked for, about, and the tasks that share them.
+SAMPLE_DOCUMENTS, SAMPLE_TASKS = 8_000, 8
 #: Words in a worker's cache; a full cache is emptied.
 CACHED_WORDS = 500_000
 SPACE = "▁"
@@ -71,9 +73,13 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(texts: DataFrame, size: int = FREQUENT_WORDS) -> list[str]:
-    """About the ``size`` most frequent words of all texts; which ones they are only affects speed."""
-    counts = texts.mapInArrow(_frequent, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.where(F.length("word") <= 64).orderBy(F.desc("n"), "word").limit(size).collect()]
+    """About the ``size`` most frequent words of a sample of ``texts``; which ones they are only affects speed."""
+    share = min(1.0, SAMPLE_DOCUMENTS / max(texts.count(), 1))
+    sample = texts.where(F.pmod(F.xxhash64(F.lit("words"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    counts: Counter[str] = Counter()
+    for r in sample.select("text").repartition(SAMPLE_TASKS).mapInArrow(_frequent, "word string, n long").where(F.length("word") <= 64).collect():
+        counts[r.word] += r.n
+    return [w for w, _ in counts.most_common(size)]
 
 
 class WordLengths(dict):
