@@ -1,19 +1,17 @@
-"""Removal of long passages that repeat across documents, by prefix-partitioned suffix trees.
-
-A passage of ``window`` words repeats where two suffixes share a path of that depth in the
-suffix tree of all documents. The tree is built in parts, and only as deep as that:
-
-1. Every window holds one sampled suffix start, the smallest hash of its short prefixes, so
-   equal windows hold equal ones. Successive windows with the same start form one run, which
-   is a path of the tree without inner nodes. Suffixes are dealt out by the short prefix.
-2. Under a prefix that only one document has, nothing repeats. Runs with equal words are one
-   path: all but those of the smallest document repeat as a whole.
-3. Where a prefix branches (its runs differ), one run of each kind is taken apart into its
-   windows, and these suffixes are dealt out again by a prefix of the full window. Each such
-   group is an inner node at the required depth, whose smallest document keeps the passage.
-
-A node is identified by the 64-bit hashes of its path instead of by pointers. All groups are
-folded to their smallest document before the shuffle, so a passage that a third of all
+"""Removal of long passages that repeat across documents, by grouping hashed windows of words.
+
+A window is ``window`` successive words. Comparing all windows of all documents would move far
+more than the texts, so windows first meet by a sample:
+
+1. Every window holds one sampled start, the smallest hash of its short prefixes, so equal
+   windows hold equal ones. Successive windows with the same start form one run. Runs are
+   grouped by the short prefix.
+2. Under a prefix that only one document has, nothing repeats. Of runs with equal words, all
+   but those of the smallest document repeat as a whole.
+3. Where the runs of a prefix differ, one run of each kind is taken apart into its windows,
+   and these are grouped by their full words. The smallest document of a group keeps the passage.
+
+Words are compared by 64-bit hashes. All groups are folded to their smallest document before the shuffle, so a passage that a third of all
 documents share never meets in one task.
 """
 
