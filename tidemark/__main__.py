@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs import analytics, extract, history, linkage, metadata, quality, streams, sync
+from tidemark.jobs import analytics, extract, history, linkage, metadata, profiling, quality, streams, sync, upkeep
 
-MODULES = [metadata, extract, sync, history, quality, analytics, linkage, streams]
+MODULES = [metadata, extract, sync, history, quality, analytics, linkage, upkeep, profiling, streams]
 
 
 def jobs() -> dict:
