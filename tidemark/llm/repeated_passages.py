@@ -11,8 +11,8 @@ more than the texts, so windows first meet by a sample:
 3. Where the runs of a prefix differ, one run of each kind is taken apart into its windows,
    and these are grouped by their full words. The smallest document of a group keeps the passage.
 
-Words are compared by 64-bit hashes. All groups are folded to their smallest document before the shuffle, so a passage that a third of all
-documents share never meets in one task.
+Words are compared by 64-bit hashes. All groups are folded to their smallest document before
+the shuffle, so a passage that a third of all documents share never meets in one task.
 """
 
 from __future__ import annotations
