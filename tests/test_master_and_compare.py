@@ -43,7 +43,7 @@ def test_every_record_has_a_person(spark, data_root):
     master = linkage.build_physician_master(spark, folder)
     assert master.agg(F.sum("records")).first()[0] == both[0].union(both[1]).distinct().count()
     linked = {r.person_key for r in linkage.physician_record_linkage(spark, folder).collect()}
-    assert linked <= {r.person_id for r in master.collect()}
+    assert linked and linked <= {r.person_id for r in master.collect() if len(r.tenants) > 1}
 
 
 @pytest.mark.parametrize("few", [0, 1_000_000])
