@@ -327,6 +327,14 @@ def test_licenses_beside_another_notice(first, expected):
         ("Distributed under the MIT license.", ["MIT"]),
         ("This work is licensed under the GNU General Public License v2.0.", ["GPL-2.0"]),
         ("Released under the GPLv3.", ["GPL-3.0"]),
+        ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+        ("SPDX-License-Identifier: (GPL-2.0-only OR Apache-2.0)", ["GPL-2.0-only", "Apache-2.0"]),
+        ("License: MIT", ["MIT"]),
+        ("License: Apache License 2.0", ["Apache-2.0"]),
+        ("License: see below", []),
+        ("BSD 3-Clause License", ["BSD-3-Clause"]),
+        ("Apache 2.0 license", ["Apache-2.0"]),
+        ("Dual licensed under the MIT and GPL licenses", ["MIT OR GPL-1.0-or-later"]),
         *(
             (
                 f"This {subject} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
@@ -348,6 +356,23 @@ def test_licenses_are_told_apart_by_name_and_version(text, expected):
     assert [n.license for n in licenses.find_notices(text)] == expected
 
 
+def test_every_license_wording_is_found():
+    for name, wordings in licenses.WORDINGS.items():
+        for wording in wordings:
+            text = f"Read me first.\n\n{wording}\n\nThanks to all who helped."
+            assert [n.license for n in licenses.find_notices(text)] == [name]
+
+
+@pytest.mark.parametrize("name", ["BSD-2-Clause", "BSD-3-Clause"])
+def test_size_reduction_ranks_full_license_texts(monkeypatch, name):
+    """Edited full texts also hold, word for word, the opening that all versions share."""
+    text = licenses.WORDINGS[name][-1].replace("COPYRIGHT HOLDER", "SAMPLE COMPANY").replace("copyright holder", "Sample Company")
+    (notice,) = licenses.find_notices(text)
+    assert notice.license == name and notice.differences > 0 and notice.end - notice.start > 0.9 * len(text)
+    monkeypatch.setattr(licenses, "compressed_size", lambda block, wording=None: 1 if wording else 2)
+    assert licenses.find_notices(text)[0].license == "BSD"
+
+
 def test_toxicity_tolerates_altered_insults(spark):
     """Sentences of neutral words; the toxic ones hold an insult."""
     draw = random.Random(8)

@@ -1,9 +1,11 @@
 """License notices in texts, found by conditional compression.
 
-A stretch of text around a cue word is compressed by itself and with each license's wordings as
-a raw zstandard dictionary. Every license that saves anything is compared word by word; the one
-whose wording differs least is reported, if the differences are few enough. Words that name a
-license or its version must all be there, and no others of their kind among them.
+The text around a cue word is compressed by itself and with each usual wording as a raw
+zstandard dictionary. Wordings are ranked by the bytes they save, so a full license text wins
+over a sentence that many licenses share. The first in that order whose words are really there
+is confirmed; of wordings that save about as much, the one with the fewest differing words is
+reported. Words that name a license or its version must all be there, and no others of their
+kind among them. Tags such as ``SPDX-License-Identifier: MIT`` are read as they are.
 """
 
 from __future__ import annotations
@@ -18,73 +20,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TERMS = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
-
-
-def _gnu(name: str, short: str, version: str, subject: str = "program") -> list[str]:
-    return [
-        f"This work is licensed under the GNU {name}, version {version}.",
-        f"under {short} {version}",
-        f"under the {short} {version}",
-        f"under the {short}v{version}",
-        f"This {subject} is free software: you can redistribute it and/or modify it " + _TERMS.format(name, version),
-    ]
-
-
-def _creative_commons() -> dict[str, list[str]]:
-    parts = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
-    found = {}
-    for code in ("BY", "BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
-        name = "-".join(["Attribution", *(parts[x] for x in code.split("-")[1:])])
-        for version, region in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
-            found[f"CC-{code}-{version}"] = [f"Licensed under CC {code} {version}.", f"This work is licensed under a Creative Commons {name} {version} {region} License."]
-    return found
-
-
-#: Usual wordings of license notices.
-WORDINGS = {
-    "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3"),
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    ],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "Released under the BSD License."],
-    "BSL-1.0": [
-        "Distributed under the Boost Software License, Version 1.0.",
-        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation",
-    ],
-    **_creative_commons(),
-    "CC0-1.0": ["Licensed under CC0 1.0.", "This work is licensed under a Creative Commons CC0 1.0 Universal License."],
-    "EPL-1.0": ["Made available under the terms of the Eclipse Public License v1.0."],
-    "EPL-2.0": ["Made available under the terms of the Eclipse Public License 2.0."],
-    "GPL-2.0": _gnu("General Public License", "GPL", "2"),
-    "GPL-3.0": _gnu("General Public License", "GPL", "3"),
-    "ISC": ["Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
-    "LGPL-2.0": _gnu("Library General Public License", "LGPL", "2", "library"),
-    "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1", "library"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3", "library"),
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "MPL-1.1": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "proprietary": ["All rights reserved."],
-}
-#: Characters on each side of a cue, and the share of a wording's words that may differ.
-AROUND, MOST_DIFFERENT = 300, 0.2
-
-_CUE = re.compile(r"licen[sc]e|all rights reserved|permission is hereby granted|permission to use|redistribution and use|\bunder (?:the )?(?:CC|[AL]?GPL)", re.I)
+from tidemark.llm.license_wordings import WORDINGS
+
+#: The share of a wording's words that may differ, and the share of the most bytes saved that still competes.
+MOST_DIFFERENT, ABOUT_AS_MUCH = 0.2, 0.9
+
+_CUE = re.compile(
+    r"licen[sc]e|all rights reserved|permission is (?:hereby )?granted|permission to use|redistribution and use|\bunder (?:the )?(?:CC|[AL]?GPL)", re.I
+)
+_TAG = re.compile(r"""(SPDX-License-Identifier|\blicen[sc]e)["']?[ \t]*[:=][ \t]*["']?(\(*[\w.+-]+\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[\w.+-]+\)*)*)""", re.I)
+_IDENTIFIER = re.compile(r"[\w.+-]*\w\+?")
 _WORD = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
 #: Words that tell licenses apart, besides version numbers.
 _NAMES = frozenset(
-    "affero agpl apache attribution boost bsd cc cc0 commons eclipse gnu gpl isc lesser lgpl mit mozilla nc nd noncommercial noderivatives sa sharealike".split()
+    "affero agpl apache attribution boost bsd cc cc0 commons eclipse gnu gpl isc lesser lgpl mit mozilla nc nd noncommercial noderivatives sa sharealike zlib".split()
 )
 _VERSION = re.compile(r"([al]?gpl)?v?(\d{1,2}(?:\.\d+)?)")
 
 
 class Notice(NamedTuple):
-    """A license, its place in code points (end exclusive), the share of size saved, and the words that differ."""
+    """A license, its place in code points (end exclusive), the share of size saved, and the words that differ.
+
+    A tag saves nothing, as it is not compressed.
+    """
 
     license: str
     start: int
@@ -93,12 +51,14 @@ class Notice(NamedTuple):
     differences: int
 
 
-@cache
-def _compressors() -> dict:
-    import zstandard
+class Wording(NamedTuple):
+    """A license's wording, its naming words, and how many characters around a cue can belong to it."""
 
-    raw = {name: zstandard.ZstdCompressionDict("\n".join(texts).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for name, texts in WORDINGS.items()}
-    return {None: zstandard.ZstdCompressor(level=9)} | {name: zstandard.ZstdCompressor(level=9, dict_data=x) for name, x in raw.items()}
+    license: str
+    text: str
+    words: list[str]
+    naming: list[str]
+    reach: int
 
 
 def _plain(word: str) -> str:
@@ -118,15 +78,26 @@ def _naming(words: Iterable[str]) -> list[str]:
 
 
 @cache
-def _wordings() -> list[tuple[str, list[str], list[str]]]:
-    """Each wording's license, words, and naming words."""
-    return [(name, _words(x), _naming(_words(x))) for name, texts in WORDINGS.items() for x in texts]
+def _wordings() -> list[Wording]:
+    """All wordings; reaches are powers of two, so that many share one block."""
+    every = [(name, text, _words(text)) for name, texts in WORDINGS.items() for text in texts]
+    return [Wording(name, text, words, _naming(words), 1 << (len(text) * 5 // 4 + 20).bit_length()) for name, text, words in every]
 
 
-def saving(block: str, license: str) -> float:
-    """The share of a block's compressed size that a license's wordings save."""
-    data, tools = block.encode("utf-8", "surrogatepass"), _compressors()
-    return 1 - len(tools[license].compress(data)) / len(tools[None].compress(data))
+@cache
+def _compressor(wording: str | None):
+    import zstandard
+
+    if wording is None:
+        return zstandard.ZstdCompressor(level=3)
+    known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    known.precompute_compress(level=3)
+    return zstandard.ZstdCompressor(dict_data=known)
+
+
+def compressed_size(block: str, wording: str | None = None) -> int:
+    """Bytes of a compressed block, with a wording as dictionary if one is given."""
+    return len(_compressor(wording).compress(block.encode("utf-8", "surrogatepass")))
 
 
 def _differences(wording: list[str], found: list[str]) -> tuple[int, int, int]:
@@ -139,30 +110,60 @@ def _differences(wording: list[str], found: list[str]) -> tuple[int, int, int]:
     return max(len(wording), last - first + 1) - held, first, last
 
 
+def _confirm(wording: Wording, places: list[tuple[int, int, str]], cue: int) -> tuple[int, int, int] | None:
+    """Differing words, start and end of a wording that is there around a cue; None where it is not."""
+    words = [w for _, _, w in places]
+    most = int(MOST_DIFFERENT * len(wording.words))
+    if not set(words).issuperset(wording.naming) or len(set(wording.words).difference(words)) > most:
+        return None
+    differ, first, last = _differences(wording.words, words)
+    if differ > most or not places[first][0] <= cue < places[last][1] or _naming(words[first : last + 1]) != wording.naming:
+        return None
+    return differ, places[first][0], places[last][1]
+
+
+def _notice_at(text: str, cue: re.Match, after: int) -> Notice | None:
+    """The notice that holds a cue and starts no earlier than ``after``."""
+    blocks = {}
+    for reach in {w.reach for w in _wordings()}:
+        start = max(after, cue.start() - reach)
+        block = text[start : cue.end() + reach]
+        blocks[reach] = block, compressed_size(block), [(m.start() + start, m.end() + start, _plain(m[0])) for m in _WORD.finditer(block)]
+    ranked = sorted(((blocks[w.reach][1] - compressed_size(blocks[w.reach][0], w.text), w) for w in _wordings()), key=lambda x: -x[0])
+    best, least = None, 1
+    for saved, wording in ranked:
+        if saved < least:
+            break
+        found = _confirm(wording, blocks[wording.reach][2], cue.start())
+        if found:
+            least = max(least, ABOUT_AS_MUCH * saved)
+            if best is None or found[0] < best.differences:
+                best = Notice(wording.license, found[1], found[2], round(saved / blocks[wording.reach][1], 4), found[0])
+    return best
+
+
+def _tagged(tag: re.Match) -> list[Notice]:
+    """Licenses that a tag names; outside SPDX tags only known identifiers count."""
+    known, out = {name.lower(): name for name in WORDINGS}, []
+    for m in _IDENTIFIER.finditer(tag[2]):
+        if m[0].upper() not in ("OR", "AND", "WITH") and (m[0].lower() in known or tag[1].lower().startswith("spdx")):
+            out.append(Notice(known.get(m[0].lower(), m[0]), tag.start(2) + m.start(), tag.start(2) + m.end(), 0.0, 0))
+    return out
+
+
 def find_notices(text: str) -> list[Notice]:
     """All license notices of a text by place."""
     out: list[Notice] = []
+    tags = {tag.end(1): tag for tag in _TAG.finditer(text)}
     for cue in _CUE.finditer(text):
-        if out and cue.start() < out[-1].end:
+        after = out[-1].end if out else 0
+        if cue.start() < after:
             continue
-        start = max(0, cue.start() - AROUND, out[-1].end if out else 0)
-        block = text[start : cue.end() + AROUND]
-        places = [(m.start() + start, m.end() + start, _plain(m[0])) for m in _WORD.finditer(block)]
-        words = [w for _, _, w in places]
-        named, saved, best = set(_naming(words)), {}, None
-        for name, wording, naming in _wordings():
-            if not named.issuperset(naming):
-                continue
-            if name not in saved:
-                saved[name] = saving(block, name)
-            if saved[name] <= 0:
-                continue
-            differ, first, last = _differences(wording, words)
-            if differ <= MOST_DIFFERENT * len(wording) and places[first][0] <= cue.start() < places[last][1] and _naming(words[first : last + 1]) == naming:
-                found = (differ / len(wording), -len(wording), Notice(name, places[first][0], places[last][1], round(saved[name], 4), differ))
-                best = min(best or found, found)
-        if best:
-            out.append(best[2])
+        tag = tags.get(cue.end()) or tags.get(cue.end() + len("-Identifier"))
+        found = _tagged(tag) if tag else []
+        if not found:
+            found = [x for x in [_notice_at(text, cue, after)] if x]
+        out += found
     return out
 
 
