@@ -24,6 +24,8 @@ from tidemark.llm.license_wordings import WORDINGS
 
 #: The share of a wording's words that may differ, and the share of the most bytes saved that still competes.
 MOST_DIFFERENT, ABOUT_AS_MUCH = 0.2, 0.9
+#: Of zstandard; low levels save nothing on some short notices.
+LEVEL = 9
 
 _CUE = re.compile(
     r"licen[sc]e|all rights reserved|permission is (?:hereby )?granted|permission to use|redistribution and use|\bunder (?:the )?(?:CC|[AL]?GPL)", re.I
@@ -79,9 +81,8 @@ def _naming(words: Iterable[str]) -> list[str]:
 
 @cache
 def _wordings() -> list[Wording]:
-    """All wordings; reaches are powers of two, so that many share one block."""
     every = [(name, text, _words(text)) for name, texts in WORDINGS.items() for text in texts]
-    return [Wording(name, text, words, _naming(words), 1 << (len(text) * 5 // 4 + 20).bit_length()) for name, text, words in every]
+    return [Wording(name, text, words, _naming(words), len(text) * 5 // 4) for name, text, words in every]
 
 
 @cache
@@ -89,9 +90,9 @@ def _compressor(wording: str | None):
     import zstandard
 
     if wording is None:
-        return zstandard.ZstdCompressor(level=3)
+        return zstandard.ZstdCompressor(level=LEVEL)
     known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    known.precompute_compress(level=3)
+    known.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(dict_data=known)
 
 
