@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 #: Differing ranges that are sent to all tasks; beyond, so much differs that rows are moved by range.
 BROADCAST_RANGES = 1_000_000
 RANGE = 1000
@@ -42,6 +44,7 @@ def differing_ranges(left: DataFrame, right: DataFrame, ranges: Sequence[Column]
         return side.groupBy(*names).agg(*[(F.sum(x) * sign).alias(f"_s{k}") for k, x in enumerate(parts)])
 
     both = sums(keyed[0], 1).unionByName(sums(keyed[1], -1)).groupBy(*names).agg(*[F.sum(f"_s{k}").alias(f"_s{k}") for k in range(3)])
+    shared_dir(both.sparkSession)
     differ = both.where("_s0 != 0 OR _s1 != 0 OR _s2 != 0").select(*names).checkpoint()
     few = differ.count() <= BROADCAST_RANGES
     wanted = differ.select(*[F.col(n).alias(f"{n}_") for n in names])

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("m"))
@@ -46,6 +48,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     node points straight to its component's smallest one, whatever the length of the longest chain.
     """
     ends = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where(F.col("u") != F.col("v"))
+    shared_dir(ends.sparkSession)
     current = ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     while not _is_settled(current):
         current = _small_star(_large_star(current)).checkpoint()

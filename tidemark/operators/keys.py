@@ -8,6 +8,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 #: Relative error of the estimates that rule out column sets, and how far below the row count they must lie.
 ESTIMATE_ERROR, ESTIMATE_MARGIN = 0.02, 0.2
 #: Types whose columns may refer to one another.
@@ -52,6 +54,7 @@ def minimal_keys(rows: DataFrame, within: str, ignore: Collection[str] = (), lar
     names = [c for c in names if nulls[c] == 0]
     if not nulls["_rows"] or not names:
         return []
+    shared_dir(rows.sparkSession)
     narrow = _once(rows, [within, *names]).checkpoint()
     count, found, open_ = narrow.count(), [], [()]
     for size in range(1, (largest or len(names)) + 1):

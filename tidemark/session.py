@@ -32,8 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach. Only a
-    local master without the setting gets a fresh temporary folder, which is then
-    recorded in the session so later calls agree.
+    local master may do without it: it uses the session's checkpoint folder, a fresh
+    temporary one if there is none.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if configured:
@@ -42,10 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
