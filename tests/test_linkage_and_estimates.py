@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck
 from tidemark.jobs import analytics
-from tidemark.jobs.linkage import link_physicians
+from tidemark.jobs.linkage import lenient_keys, link_physicians
 from tidemark.sources.tables import PHYSICIAN_SCHEMA
 
 T = dt.datetime(2024, 1, 1)
@@ -38,6 +38,11 @@ def test_linkage_clusters_through_chains(spark):
     assert got[("north", "p4")] == got[("summit", "p5")] != got[("north", "p1")]
 
 
+def test_names_are_normalized_before_letters_are_left_out(spark):
+    plan = lenient_keys(spark.createDataFrame([], PHYSICIAN_SCHEMA))._jdf.queryExecution().analyzed().toString()
+    assert not [line for line in plan.splitlines() if "lambda" in line and "regexp_replace" in line]
+
+
 def test_distinct_patient_estimates_within_bounds(spark, data_root):
     folder = f"{data_root}/sf0.01"
     est = {(r.tenant, r.facility_id): r.patients_estimate for r in analytics.approx_distinct_patients_per_facility(spark, folder).collect()}
