@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tidemark.jobs.metadata import clinic_specs
+from tidemark.operators.compare import rows_beyond
 from tidemark.plans.catalog import spec_for
 from tidemark.plans.repair import add_missing_rows, remove_deleted_rows
 from tidemark.plans.sync import Warehouse, land_table, load_table
@@ -36,3 +37,12 @@ def test_deleted_keys_are_removed(spark, data_root, scratch):
         consolidated = remove_deleted_rows(warehouse, spec, left)
         assert {(r.tenant, r.id) for r in warehouse.read_landing(spec).collect()} == expected
         assert {bytes(r.id).hex() for r in consolidated.collect()} == {i.replace("-", "") for _, i in expected}
+
+
+def test_rows_beyond_another_table_keep_their_number(spark):
+    schema = "id long, note string, at timestamp_ntz"
+    left = spark.createDataFrame([(1, "a", None)] * 3 + [(2, None, None)] * 2 + [(None, None, None), (3, "b", None), (4, "", None)], schema)
+    right = spark.createDataFrame([(None, 1, "a"), (None, 2, None), (None, 2, None), (None, 3, "c"), (None, 4, None)], "at timestamp_ntz, id long, note string")
+    found = rows_beyond(left, right)
+    assert Counter(found.collect()) == Counter(left.exceptAll(right.select(*left.columns)).collect())
+    assert found.count() == 5

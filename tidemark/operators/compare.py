@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import shared_dir
@@ -52,6 +52,20 @@ def differing_ranges(left: DataFrame, right: DataFrame, ranges: Sequence[Column]
     return tuple(side.join(F.broadcast(wanted) if few else wanted, match, "left_semi").select(*columns) for side in keyed)
 
 
+def rows_beyond(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of ``left`` that ``right`` lacks; columns are matched by name.
+
+    A row held n times on the left and m times on the right comes n - m times. Of the right
+    table, only 128-bit digests and their counts are moved.
+    """
+    columns = left.columns
+    digests = [_digest(columns, 1).alias("_h1"), _digest(columns, 2).alias("_h2")]
+    held = right.select(*digests).groupBy("_h1", "_h2").agg(F.count("*").alias("_held"))
+    copy = F.row_number().over(Window.partitionBy("_h1", "_h2").orderBy(F.lit(1)))
+    numbered = left.select(*columns, *digests).withColumn("_copy", copy)
+    return numbered.join(held, ["_h1", "_h2"], "left").where(F.col("_copy") > F.coalesce("_held", F.lit(0))).select(*columns)
+
+
 def compare_tables(source: DataFrame, landing: DataFrame, keys: Sequence[str], ranges: Sequence[Column]) -> DataFrame:
     """One row per key on which the tables differ, with ``difference``, ``source_rows`` and ``landing_rows``.
 

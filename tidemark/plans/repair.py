@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.compare import differing_ranges, key_range
+from tidemark.operators.compare import differing_ranges, key_range, rows_beyond
 from tidemark.plans.catalog import TableSpec
 from tidemark.plans.sync import Warehouse, change_landing, extract_batch, landing_read_schema, refresh_consolidated
 from tidemark.session import shared_dir
@@ -31,7 +31,7 @@ def add_missing_rows(warehouse: Warehouse, spec: TableSpec, source: DataFrame) -
     stage, landing = warehouse.stage(spec), warehouse.landing(spec)
     shared_dir(warehouse.spark)
     source_rows, landed_rows = differing_ranges(rows, warehouse.read_landing(spec), [F.col("tenant"), *map(key_range, spec.merge_keys)])
-    version = stage.write(source_rows.exceptAll(landed_rows))
+    version = stage.write(rows_beyond(source_rows, landed_rows))
     missing = stage.read(version, warehouse.row_schema(spec))
     landing.overwrite_partitions(missing.withColumn("batch", F.lit(f"{REPAIR}{version}")))
     refresh_consolidated(warehouse, spec)
