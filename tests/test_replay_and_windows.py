@@ -92,3 +92,11 @@ def test_previous_in_order_matches_lag(spark):
     for i, pts, pid in zip(pdf.id, prev_ts, prev_id):
         want = (None, None) if pd.isna(pid) else (pts.to_pydatetime(), int(pid))
         assert got[i] == want
+
+
+def test_previous_in_order_counts_copies_once_and_sorts_rows_once(spark):
+    rows = hot_patient_rows(11)
+    schema = "id int, tenant string, patient_id int, measure_code string, created_at timestamp_ntz"
+    before = lambda rows: previous_in_order(spark.createDataFrame(rows, schema), ["tenant", "patient_id", "measure_code"], "created_at", "id")
+    assert sorted(map(str, before([*rows, *rows[::3], *rows[::9]]).collect())) == sorted(map(str, before(rows).collect()))
+    assert "HashAggregate" not in before(rows)._jdf.queryExecution().executedPlan().toString()

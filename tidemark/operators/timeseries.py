@@ -9,6 +9,7 @@ small per-bucket aggregates, so no task holds more than one bucket of one entity
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,23 +32,24 @@ def previous_in_order(
     """Add ``_prev_ts`` and ``_prev_<tiebreak>``: the row just before each row in (ts, tiebreak) order.
 
     The first row of each key gets NULLs. Rows must have a non-NULL ``ts``; exact
-    copies count once. Rows are hash-partitioned once by (keys, time bucket) and
-    deduplicated there; the per-bucket carry is computed from that same partitioned
-    data and joined back by bucket.
+    copies count once. Rows are hash-partitioned once by (keys, time bucket) and sorted
+    once: copies then lie side by side, and the join that brings the last row of the
+    bucket before needs no other order.
     """
     keys = list(keys)
-    b = rows.withColumn("_bucket", _bucket(ts, unit)).repartition(*keys, "_bucket").distinct()
+    b = rows.withColumn("_bucket", _bucket(ts, unit)).repartition(*keys, "_bucket")
     last = b.groupBy(*keys, "_bucket").agg(F.max(F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("k"))).alias("_last"))
     over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
     carry = last.select(*keys, "_bucket", F.lag("_last").over(over_buckets).alias("_carry"))
-    joined = b.join(carry, [*keys, "_bucket"], "left")
-    within = Window.partitionBy(*keys, "_bucket").orderBy(ts, tiebreak)
+    ordered = [ts, tiebreak, *[c for c in rows.columns if c not in (*keys, ts, tiebreak)]]
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*ordered)
+    before = b.select("*", *[F.lag(c).over(within).alias(f"_before{k}") for k, c in enumerate(ordered)])
+    is_copy = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_before{k}")) for k, c in enumerate(ordered)])
+    joined = before.where(~is_copy).join(carry, [*keys, "_bucket"], "left")
     return joined.select(
         *rows.columns,
-        F.coalesce(F.lag(ts).over(within), F.col("_carry.t")).alias("_prev_ts"),
-        F.when(F.lag(ts).over(within).isNotNull(), F.lag(tiebreak).over(within))
-        .otherwise(F.col("_carry.k"))
-        .alias(f"_prev_{tiebreak}"),
+        F.coalesce("_before0", "_carry.t").alias("_prev_ts"),
+        F.when(F.col("_before0").isNotNull(), F.col("_before1")).otherwise(F.col("_carry.k")).alias(f"_prev_{tiebreak}"),
     )
 
 
