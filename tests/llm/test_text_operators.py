@@ -163,6 +163,24 @@ def test_neighbours_of_vectors_with_a_common_direction(cosine):
     assert right >= 0.99 * 60 * 20
 
 
+def test_neighbour_search_scores_a_vector_once():
+    class Scored(np.ndarray):
+        def take(self, rows, axis):
+            scored.extend(rows)
+            return np.asarray(self)[rows]
+
+        def __getitem__(self, rows):
+            return self.take(rows, 0)
+
+    x = np.random.default_rng(4).standard_normal((3000, 32))
+    x /= np.sqrt((x * x).sum(1))[:, None]
+    codes = learn_codes(x, 1.0)
+    index, scored = MultiIndex(np.arange(len(x)), x, codes), []
+    index.vectors = index.vectors.view(Scored)
+    ids, _ = index.search(7, x[7], codes(x[7:8], query=True)[0], 20)
+    assert len(ids) == 20 and len(scored) == len(set(scored))
+
+
 @pytest.fixture
 def tokenizers_dir():
     return os.environ["TOKENIZER_DIR"]

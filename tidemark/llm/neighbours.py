@@ -31,6 +31,9 @@ SAMPLE, BLOCK_VECTORS, GROUP_QUERIES = 20_000, 16_000, 1_000
 #: Vectors of the sample whose neighbours are searched in full, and the share of those that a radius must cover.
 MEASURED, COVERED = 500, 0.999
 
+#: Stands for the distance of a code that no probe has met.
+UNMET = 255
+
 _VALUES = np.arange(256, dtype=np.uint8)
 _NEAR = np.argsort(np.bitwise_count(_VALUES), kind="stable").astype(np.uint8)
 _WITHIN = np.cumsum(np.bincount(np.bitwise_count(_VALUES)))
@@ -121,33 +124,46 @@ class MultiIndex:
         self.order = [np.argsort(column, kind="stable") for column in self.bytes.T]
         self.starts = [np.searchsorted(column[o], np.arange(257)) for column, o in zip(self.bytes.T, self.order)]
 
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """All vectors whose codes differ from ``code`` in at most ``radius`` bits."""
-        probes = _NEAR[: _WITHIN[min(radius // SUBSTRINGS, 8)]]
-        seen = np.zeros(len(self.ids), bool)
+    def probe(self, code: np.ndarray, apart: range, away: np.ndarray) -> None:
+        """Note in ``away`` how far codes are that differ from ``code`` in a substring by so many bits as ``apart`` lists."""
+        probes = _NEAR[_WITHIN[apart.start - 1] if apart.start else 0 : _WITHIN[apart.stop - 1]]
+        met = np.zeros(len(self.ids), bool)
         for value, order, starts in zip(code, self.order, self.starts):
-            first, last = starts[probes ^ value], starts[(probes ^ value).astype(np.int64) + 1]
-            size = last - first
-            seen[order[np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)]] = True
-        found = np.flatnonzero(seen)
-        return found[np.bitwise_count(self.words[found] ^ code.view(np.uint64)[0]) <= radius]
+            near = probes ^ value
+            first, size = starts[near], starts[near.astype(np.int64) + 1] - starts[near]
+            met[order[np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)]] = True
+        new = np.flatnonzero(met & (away == UNMET))
+        away[new] = np.bitwise_count(self.words[new] ^ code.view(np.uint64)[0])
 
     def search(self, query_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``k`` nearest vectors found, nearest first, and their inner products; the query's own row is left out."""
-        radius = SUBSTRINGS
+        """Up to ``k`` nearest vectors found, nearest first, and their inner products; the query's own row is left out.
+
+        The radius grows until it covers what the best matches ask for. Each step probes only
+        values that the steps before left out, and scores only vectors that they did not reach.
+        """
+        away = np.full(len(self.ids), UNMET, np.uint8)
+        best, score = np.zeros(0, np.int64), np.zeros(0)
+        covered, probed, radius = 0, 0, SUBSTRINGS
         while True:
-            found = self.within(code, radius)
+            deepest = min(radius // SUBSTRINGS, 8) + 1
+            if deepest > probed:
+                self.probe(code, range(probed, deepest), away)
+            found = np.flatnonzero((away >= covered) & (away <= radius))
             found = found[self.ids[found] != query_id]
-            score = self.vectors[found] @ query
-            best = np.lexsort((self.ids[found], -score))[:k]
+            best, score = np.concatenate((best, found)), np.concatenate((score, self.vectors.take(found, axis=0) @ query))
+            if len(best) > k:  # all that tie with the last place stay until ids decide
+                kept = score >= np.partition(score, len(score) - k)[len(score) - k]
+                best, score = best[kept], score[kept]
+            order = np.lexsort((self.ids[best], -score))[:k]
+            best, score = best[order], score[order]
             needed = BITS
             if len(best) == k:
-                bits, deviation = self.codes.expected(query[None], score[best[-1:]])
+                bits, deviation = self.codes.expected(query[None], score[-1:])
                 needed = min(BITS, int(np.ceil(bits[0] + self.codes.spread * deviation[0])))
             if needed <= radius:
                 break
-            radius = min(needed, radius + SUBSTRINGS)
-        return self.ids[found[best]], score[best]
+            covered, probed, radius = radius + 1, deepest, min(needed, radius + SUBSTRINGS)
+        return self.ids[best], score
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
